@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.plans import games, marts, quality, reports, staging
-from courtside.sources import tables
+from courtside.sources import extracts, tables
 
 # Selector values the dashboard opens with.
 DEFAULT_PLAYER = "Tobin Quarrington"
@@ -225,3 +225,30 @@ def reconcile_team_points(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrivals(tables.player_box(spark, root), tables.team_box(spark, root))
+
+
+# ---- landed extracts ------------------------------------------------------
+
+LOAD_SEASON = 2024
+
+
+def load_player_extract(spark: SparkSession, root: str) -> DataFrame:
+    lines = extracts.select_files(tables.extract_lines(spark, root), season=LOAD_SEASON)
+    return extracts.parse_player_extracts(lines)
+
+
+def load_team_extract(spark: SparkSession, root: str) -> DataFrame:
+    lines = extracts.select_files(tables.extract_lines(spark, root), season=LOAD_SEASON)
+    return extracts.parse_team_extracts(lines)
+
+
+def quarantine_extract_lines(spark: SparkSession, root: str) -> DataFrame:
+    return extracts.quarantined_lines(tables.extract_lines(spark, root))
+
+
+def extract_schema_report(spark: SparkSession, root: str) -> DataFrame:
+    return extracts.schema_report(
+        tables.extract_lines(spark, root),
+        tables.player_box(spark, root).columns,
+        tables.team_box(spark, root).columns,
+    )
