@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.plans import games, marts, quality, reports, staging
+from courtside.plans import builds, games, marts, quality, reports, staging
+from courtside.session import new_run_dir, warehouse_dir
 from courtside.sources import extracts, tables
 
 # Selector values the dashboard opens with.
@@ -252,3 +253,49 @@ def extract_schema_report(spark: SparkSession, root: str) -> DataFrame:
         tables.player_box(spark, root).columns,
         tables.team_box(spark, root).columns,
     )
+
+
+# ---- writing jobs ---------------------------------------------------------
+
+INGEST_SEASON = 2025
+EXPORT_SEASON = 2015
+
+
+def stage_player_games(spark: SparkSession, root: str) -> DataFrame:
+    return builds.write_staged_players(tables.player_box(spark, root), warehouse_dir(spark))
+
+
+def stage_team_games(spark: SparkSession, root: str) -> DataFrame:
+    return builds.write_staged_teams(tables.team_box(spark, root), warehouse_dir(spark))
+
+
+def build_player_info(spark: SparkSession, root: str) -> DataFrame:
+    return builds.write_player_info(_stg_players(spark, root), warehouse_dir(spark))
+
+
+def build_team_info(spark: SparkSession, root: str) -> DataFrame:
+    return builds.write_team_info(_stg_teams(spark, root), warehouse_dir(spark))
+
+
+def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
+    return builds.refresh_marts(
+        tables.player_box(spark, root), tables.team_box(spark, root), warehouse_dir(spark)
+    )
+
+
+def ingest_season(spark: SparkSession, root: str) -> DataFrame:
+    return builds.ingest_season(
+        tables.extract_lines(spark, root), INGEST_SEASON, f"{warehouse_dir(spark)}/raw"
+    )
+
+
+def export_season_csv(spark: SparkSession, root: str) -> DataFrame:
+    return builds.export_season_csv(
+        tables.player_box(spark, root), new_run_dir(spark, "extracts"), "player", EXPORT_SEASON
+    )
+
+
+def export_mart_csv(spark: SparkSession, root: str) -> DataFrame:
+    return builds.export_mart_csv(
+        _players(spark, root), _teams(spark, root), new_run_dir(spark, "snapshots")
+    )

@@ -29,7 +29,7 @@ def _project(raw: DataFrame, columns) -> list[Column]:
     return out
 
 
-def _survivor_order(columns) -> list[Column]:
+def survivor_order(columns) -> list[Column]:
     rest = [new for _, new in columns if new != "game_date"]
     order = [F.col("game_date"), F.col(LOAD_SEQUENCE)] + [F.col(c) for c in rest]
     return [c.desc_nulls_last() for c in order]
@@ -38,10 +38,15 @@ def _survivor_order(columns) -> list[Column]:
 def _stage(raw: DataFrame, columns, keys) -> DataFrame:
     names = [new for _, new in columns]
     projected = raw.select(*_project(raw, columns), F.col(LOAD_SEQUENCE))
-    newest = newest_per_key(projected, keys, _survivor_order(columns))
+    newest = newest_per_key(projected, keys, survivor_order(columns))
     return newest.select(*names)
 
 
+def project_players(raw: DataFrame) -> DataFrame:
+    """Raw player rows renamed and typed as staged, with their load time kept."""
+    return raw.select(*_project(raw, PLAYER_STAGE_COLUMNS), F.col(LOAD_SEQUENCE))
+
+
 def stage_players(raw: DataFrame) -> DataFrame:
     """Clean player-game facts, unique on (player_id, game_id).
 
