@@ -11,6 +11,7 @@ from courtside.functions.expressions import (
     pct_or_zero,
     percent_label,
     round_tenth,
+    rounded_mean,
     season_of,
 )
 
@@ -25,5 +26,6 @@ __all__ = [
     "pct_or_zero",
     "percent_label",
     "round_tenth",
+    "rounded_mean",
     "season_of",
 ]

@@ -77,6 +77,17 @@ def exact_round_mean_of_tenths(sum_tenths, n) -> Column:
     return F.when(n > 0, F.signum(sum_tenths) * magnitude / 10)
 
 
+def rounded_mean(c) -> Column:
+    """Aggregate: mean of one-decimal values rounded to one decimal, exactly.
+
+    Summing whole tenths as integers makes the result independent of the
+    order rows are added in, so halves are recognised and rounded away from
+    zero the same way on every run and every partitioning.
+    """
+    c = _col(c)
+    return exact_round_mean_of_tenths(F.sum(tenths(c)), F.count(c)).cast("double")
+
+
 def percent_label(c) -> Column:
     """Print a percentage with at most one decimal: 66.7%, 50%; null stays null."""
     text = F.round(_col(c), 1).cast("string")

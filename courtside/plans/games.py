@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.expressions import is_regular_team, pct_or_null, pct_or_zero, round_tenth
+from courtside.functions.expressions import is_regular_team, pct_or_null, pct_or_zero, rounded_mean
 from courtside.operators.ordering import top_k_per_group
 from courtside.operators.reshape import lookup_by_name
 from courtside.plans.marts import played
@@ -188,10 +188,10 @@ def player_season_stats(stg_players: DataFrame) -> DataFrame:
         .groupBy("player_id", "season")
         .agg(
             F.count("game_id").alias("games_played"),
-            round_tenth(F.avg("points")).alias("avg_points"),
-            round_tenth(F.avg("rebounds")).alias("avg_rebounds"),
-            round_tenth(F.avg("assists")).alias("avg_assists"),
-            round_tenth(F.avg("minutes")).alias("avg_minutes"),
+            rounded_mean("points").alias("avg_points"),
+            rounded_mean("rebounds").alias("avg_rebounds"),
+            rounded_mean("assists").alias("avg_assists"),
+            rounded_mean("minutes").alias("avg_minutes"),
             pct_or_null(F.sum("field_goals_made"), F.sum("field_goals_attempted")).alias(
                 "fg_pct"
             ),
@@ -208,7 +208,7 @@ def team_season_records(stg_teams: DataFrame) -> DataFrame:
             F.count("game_id").alias("games_played"),
             F.count(F.when(F.col("is_winner"), 1)).alias("wins"),
             F.count(F.when(~F.col("is_winner"), 1)).alias("losses"),
-            round_tenth(F.avg("team_score")).alias("avg_points_scored"),
+            rounded_mean("team_score").alias("avg_points_scored"),
         )
     )
     return grouped.select(

@@ -1,5 +1,8 @@
 """Career and team-record marts built from the staged tables.
 
+Averages are rounded exactly from integer sums of tenths (inputs are whole
+numbers or one-decimal percentages), so a half is always recognised as one.
+
 Each mart is one aggregation over the staged rows, grouped by the entity id:
 the newest row's attributes come from max_by over (game_date, game_id), and
 the statistics are conditional aggregates over the same rows. One shuffle on
@@ -14,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.expressions import pct_or_null, pct_or_zero, round_tenth
+from courtside.functions.expressions import pct_or_null, pct_or_zero, rounded_mean
 from courtside.schemas import PLAYER_AVERAGED
 
 PLAYER_ATTRIBUTES = [
@@ -86,7 +89,7 @@ def player_career_aggregates(stg: DataFrame) -> list[Column]:
         return F.when(played(), F.col(c))
 
     aggs = [F.count(when_played("game_id")).alias("games_played")]
-    aggs += [F.avg(when_played(c)).alias(f"_avg_{c}") for c in PLAYER_AVERAGED]
+    aggs += [rounded_mean(when_played(c)).alias(f"avg_{c}") for c in PLAYER_AVERAGED]
     for _, made, attempted in SHOOTING:
         aggs.append(F.sum(when_played(made)).alias(f"_sum_{made}"))
         aggs.append(F.sum(when_played(attempted)).alias(f"_sum_{attempted}"))
@@ -115,7 +118,7 @@ def player_info(stg: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
         "player_id",
         *[F.col(f"_latest.{c}").alias(c) for c in PLAYER_ATTRIBUTES],
         "games_played",
-        *[round_tenth(f"_avg_{c}").alias(f"avg_{c}") for c in PLAYER_AVERAGED],
+        *[F.col(f"avg_{c}") for c in PLAYER_AVERAGED],
         *[
             pct_or_null(F.col(f"_sum_{made}"), F.col(f"_sum_{attempted}")).alias(name)
             for name, made, attempted in SHOOTING
@@ -147,7 +150,7 @@ def team_info(stg: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
             F.count(F.when(away, 1)).alias("away_games"),
             F.count(F.when(home & win, 1)).alias("_home_wins"),
             F.count(F.when(away & win, 1)).alias("_away_wins"),
-            *[F.avg(src).alias(f"_{name}") for name, src in TEAM_AVERAGES],
+            *[rounded_mean(src).alias(name) for name, src in TEAM_AVERAGES],
             F.max("team_score").alias("highest_points_scored"),
             F.min("team_score").alias("lowest_points_scored"),
             F.max("largest_lead").alias("largest_lead"),
@@ -164,7 +167,7 @@ def team_info(stg: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
         pct_or_zero("wins", "games_played").alias("win_percentage"),
         pct_or_zero("_home_wins", "home_games").alias("home_win_percentage"),
         pct_or_zero("_away_wins", "away_games").alias("away_win_percentage"),
-        *[round_tenth(f"_{name}").alias(name) for name, _ in TEAM_AVERAGES],
+        *[F.col(name) for name, _ in TEAM_AVERAGES],
         "highest_points_scored",
         "lowest_points_scored",
         "largest_lead",
