@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.plans import builds, games, marts, quality, reports, staging
+from courtside.plans import approx, builds, games, marts, quality, ratings, reports, staging
 from courtside.session import new_run_dir, warehouse_dir
 from courtside.sources import extracts, tables
 
@@ -299,3 +299,27 @@ def export_mart_csv(spark: SparkSession, root: str) -> DataFrame:
     return builds.export_mart_csv(
         _players(spark, root), _teams(spark, root), new_run_dir(spark, "snapshots")
     )
+
+
+# ---- ratings and approximate aggregates ------------------------------------
+
+
+def team_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.team_elo_ratings(games.game_results(_stg_teams(spark, root)))
+
+
+def team_simple_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.team_simple_ratings(games.game_results(_stg_teams(spark, root)))
+
+
+def approx_games_played(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_games_played(tables.player_box(spark, root))
+
+
+def approx_distinct_athletes(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_athletes(tables.player_box(spark, root))
+
+
+def approx_points_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    stg = _stg_players(spark, root)
+    return approx.approx_points_quantiles(stg, marts.player_directory(stg))

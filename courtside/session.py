@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,14 +29,19 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
-    Raises when none is configured: job state must live on storage every
-    executor can reach, never on one machine's local disk.
+    On a cluster it must be configured: job state has to live on storage
+    every executor can reach, never on one machine's local disk. A session
+    with a local master (one machine, executors in the driver's process) gets
+    a fresh temporary folder when none is set.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+        if not found and spark.sparkContext.master.startswith("local"):
+            found = tempfile.mkdtemp(prefix="courtside-checkpoints-")
         if found:
             spark.sparkContext.setCheckpointDir(found)
+            found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for "
