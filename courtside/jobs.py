@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.plans import approx, builds, games, marts, quality, ratings, reports, staging
+from courtside.plans import approx, builds, games, learning, marts, quality, ratings, reports, staging
 from courtside.session import new_run_dir, warehouse_dir
 from courtside.sources import extracts, tables
 
@@ -323,3 +323,23 @@ def approx_distinct_athletes(spark: SparkSession, root: str) -> DataFrame:
 def approx_points_quantiles(spark: SparkSession, root: str) -> DataFrame:
     stg = _stg_players(spark, root)
     return approx.approx_points_quantiles(stg, marts.player_directory(stg))
+
+
+# ---- learned models -------------------------------------------------------
+
+
+def predict_game_winner(spark: SparkSession, root: str) -> DataFrame:
+    return learning.predict_game_winner(games.game_results(_stg_teams(spark, root)))
+
+
+def predict_player_position(spark: SparkSession, root: str) -> DataFrame:
+    stg = _stg_players(spark, root)
+    return learning.predict_player_position(marts.player_info(stg), marts.player_directory(stg))
+
+
+def player_role_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return learning.player_role_clusters(_players(spark, root))
+
+
+def similar_players(spark: SparkSession, root: str) -> DataFrame:
+    return learning.similar_players(_players(spark, root))

@@ -1 +1 @@
-"""streaming package."""
+"""Incremental jobs built on Structured Streaming."""
