@@ -23,6 +23,18 @@ from pyspark.sql.types import StructType
 
 COMMIT_SCHEMA = "version string, row_count long, committed_at timestamp"
 
+# Listing a day-partitioned table fans out into one listing task per folder
+# by default (up to 10,000); a few tasks per core list thousands of day
+# folders far faster.
+LISTING_CONF = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def _bounded_listing(spark: SparkSession) -> None:
+    wanted = max(spark.sparkContext.defaultParallelism * 2, 8)
+    current = int(spark.conf.get(LISTING_CONF, "10000"))
+    if current > wanted:
+        spark.conf.set(LISTING_CONF, str(wanted))
+
 
 def new_version() -> str:
     """A version name that sorts by creation time and never repeats."""
@@ -57,9 +69,15 @@ def publish_table(
     table: str,
     partition_by: str | None = None,
     sort_by: str | None = None,
-) -> str:
-    """Write df as the new version of a table and commit it; returns its path."""
+    schema: StructType | None = None,
+) -> DataFrame:
+    """Write df as the new version of a table, commit it, and return it read back.
+
+    The returned DataFrame reads the committed files, so later steps start
+    from storage instead of recomputing df.
+    """
     spark = df.sparkSession
+    _bounded_listing(spark)
     version = new_version()
     data_path = f"{table}/versions/{version}"
     if partition_by:
@@ -68,12 +86,23 @@ def publish_table(
         df.sortWithinPartitions(sort_by).write.mode("overwrite").parquet(data_path)
     else:
         df.write.mode("overwrite").parquet(data_path)
-    row_count = spark.read.parquet(data_path).count()
+    written = _read_version(spark, data_path, schema)
+    row_count = written.count()
     commit = spark.createDataFrame(
         [(version, row_count)], "version string, row_count long"
     ).withColumn("committed_at", F.current_timestamp())
     commit.coalesce(1).write.mode("overwrite").json(f"{table}/commits/{version}")
-    return data_path
+    return written
+
+
+def _read_version(spark: SparkSession, data_path: str, schema: StructType | None) -> DataFrame:
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.parquet(data_path)
+    if schema is not None:
+        df = df.select(*[f.name for f in schema.fields])
+    return df
 
 
 def committed_versions(spark: SparkSession, table: str) -> DataFrame:
@@ -96,14 +125,9 @@ def latest_commit(spark: SparkSession, table: str) -> tuple[str, int]:
 
 def read_table(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
     """The newest committed version of a published table."""
+    _bounded_listing(spark)
     version, _ = latest_commit(spark, table)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(f"{table}/versions/{version}")
-    if schema is not None:
-        df = df.select(*[f.name for f in schema.fields])
-    return df
+    return _read_version(spark, f"{table}/versions/{version}", schema)
 
 
 def append_table(df: DataFrame, path: str) -> None:
