@@ -329,7 +329,8 @@ def approx_points_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_game_winner(spark: SparkSession, root: str) -> DataFrame:
-    return learning.predict_game_winner(games.game_results(_stg_teams(spark, root)))
+    stg = _stg_teams(spark, root)
+    return learning.predict_game_winner(games.game_results(stg), stg)
 
 
 def predict_player_position(spark: SparkSession, root: str) -> DataFrame:

@@ -81,6 +81,52 @@ def _elo(games: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def _elo_before(games: pd.DataFrame, k: float) -> pd.DataFrame:
+    games = games.sort_values(["game_date", "game_id"], kind="mergesort")
+    rating: dict[int, float] = {}
+    home_before, away_before = [], []
+    for home, away, winner in zip(
+        games["home_team_id"].to_numpy(), games["away_team_id"].to_numpy(), games["winner_team_id"].to_numpy()
+    ):
+        rh = rating.get(home, ELO_START)
+        ra = rating.get(away, ELO_START)
+        home_before.append(rh)
+        away_before.append(ra)
+        if winner == home or winner == away:
+            expected = 1.0 / (1.0 + 10.0 ** ((ra - rh) / ELO_SCALE))
+            delta = k * ((1.0 if winner == home else 0.0) - expected)
+            rating[home] = rh + delta
+            rating[away] = ra - delta
+    return pd.DataFrame(
+        {
+            "game_id": games["game_id"].to_numpy(dtype="int64"),
+            "home_elo": np.array(home_before, dtype="float64"),
+            "away_elo": np.array(away_before, dtype="float64"),
+        }
+    )
+
+
+def elo_before_games(results: DataFrame, k: float = ELO_K) -> DataFrame:
+    """Both sides' Elo ratings going into every game (decided games update them).
+
+    k is the update step; a larger step follows changes in strength faster.
+    """
+    games = results.select(
+        "game_id",
+        "game_date",
+        "home_team_id",
+        "away_team_id",
+        F.coalesce(F.col("winner_team_id"), F.lit(-1).cast("long")).alias("winner_team_id"),
+    )
+    groups = connected_groups(
+        games.select(F.col("home_team_id").alias("src"), F.col("away_team_id").alias("dst"))
+    )
+    keyed = games.join(groups, games["home_team_id"] == groups["node"]).drop("node")
+    return keyed.groupBy("group").applyInPandas(
+        lambda g: _elo_before(g, k), "game_id long, home_elo double, away_elo double"
+    )
+
+
 def team_elo_ratings(results: DataFrame) -> DataFrame:
     """Elo rating of every team after all its decided games, in date order.
 
