@@ -42,13 +42,18 @@ def top_k(
 def top_k_per_group(
     df: DataFrame,
     group: Sequence[str],
-    k: int,
+    k: int | None,
     order: Sequence[Column],
     rank_col: str = "rank",
 ) -> DataFrame:
-    """The first k rows of each group, numbered 1..k within the group."""
+    """The first k rows of each group (all rows when k is None), numbered from 1.
+
+    With a k, Spark keeps only the first k rows per group on each side of the
+    shuffle (WindowGroupLimit).
+    """
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long")
-    return df.withColumn(rank_col, rank).where(F.col(rank_col) <= k)
+    ranked = df.withColumn(rank_col, rank)
+    return ranked if k is None else ranked.where(F.col(rank_col) <= k)
 
 
 def paginate(

@@ -376,3 +376,102 @@ c AS (
     (SELECT count(*) FROM g WHERE winners >= 2) AS both_winners,
     (SELECT count(*) FROM team_box) - (SELECT count(*) FROM (SELECT DISTINCT * FROM team_box) d) AS exact_repeat_rows)
 UNPIVOT c ON COLUMNS(*) INTO NAME rule VALUE violations"""
+
+SEASON_SCORING_LEADERS = f"""
+WITH s AS ({PLAYER_SEASON_STATS})
+SELECT season, rank, player_id, avg_points FROM (
+  SELECT season, player_id, avg_points,
+    row_number() OVER (PARTITION BY season ORDER BY avg_points DESC NULLS LAST, player_id ASC) AS rank
+  FROM s WHERE games_played > 10) t
+WHERE rank <= 10"""
+
+SEASON_STANDINGS = f"""
+WITH r AS ({TEAM_SEASON_RECORDS}), {_TEAMS}
+SELECT season,
+  row_number() OVER (PARTITION BY season ORDER BY win_percentage DESC NULLS LAST,
+                     wins DESC NULLS LAST, team_id ASC) AS position,
+  team_id, win_percentage
+FROM r WHERE NOT EXISTS (
+  SELECT 1 FROM teams t WHERE t.team_id = r.team_id AND NOT ({_REGULAR}))"""
+
+
+def _unpivot(source: str, where: str, ids: str, label: str, value: str, pairs) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT {ids}, '{name}' AS {label}, CAST({col} AS DOUBLE) AS {value} FROM {source} WHERE {where}"
+        for name, col in pairs
+    )
+
+
+_LABEL = "regexp_replace(CAST(round({c}, 1) AS VARCHAR), '\\.0$', '') || '%'"
+
+TEAM_OFFENSE_HERONS = f"""
+WITH {_TEAMS}
+{_unpivot("teams", "team_name = 'Herons'", "team_slug", "Stat", "Value",
+          [("Points", "avg_points_scored"), ("FG%", "avg_fg_pct"), ("3PT%", "avg_3pt_pct"), ("FT%", "avg_ft_pct")])}"""
+
+TEAM_DEFENSE_HERONS = f"""
+WITH {_TEAMS}
+{_unpivot("teams", "team_name = 'Herons'", "team_slug", "Stat", "Value",
+          [("Rebounds", "avg_rebounds"), ("Steals", "avg_steals"), ("Blocks", "avg_blocks"), ("Turnovers", "avg_turnovers")])}"""
+
+PLAYER_DEFENSE_TOBIN = f"""
+WITH {_PLAYERS}
+{_unpivot("players", "player_name = 'Tobin Quarrington'", "player_image", "Category", "Value",
+          [("Steals", "avg_steals"), ("Blocks", "avg_blocks")])}"""
+
+PLAYER_SHOOTING_TOBIN = f"""
+WITH {_PLAYERS}, u AS (
+{_unpivot("players", "player_name = 'Tobin Quarrington'", "player_image", "Category", "Percentage",
+          [("FG%", "career_fg_pct"), ("3PT%", "career_3pt_pct"), ("FT%", "career_ft_pct")])})
+SELECT player_image, Category, Percentage, {_LABEL.format(c="Percentage")} AS Label FROM u"""
+
+POSITION_COHORT_TOBIN = f"""
+WITH {_PLAYERS}
+SELECT player_name, player_position, avg_points FROM players
+WHERE player_position IN (
+  SELECT player_position FROM players
+  WHERE player_name = 'Tobin Quarrington' AND player_position IS NOT NULL)"""
+
+_CHOSEN = f"""
+  {_PLAYERS}, pm AS ({_POSITION_MEANS}),
+  c AS (
+    SELECT p.*, pm.avg_points AS pos_points, pm.avg_rebounds AS pos_rebounds,
+      pm.avg_assists AS pos_assists, pm.avg_steals AS pos_steals, pm.avg_blocks AS pos_blocks
+    FROM players p LEFT JOIN pm ON p.player_position = pm.player_position
+    WHERE p.player_name = 'Tobin Quarrington')"""
+
+PLAYER_PROFILE_TOBIN = f"""
+WITH {_CHOSEN}
+SELECT player_image, avg_points, avg_rebounds, avg_assists, avg_minutes, career_fg_pct,
+  career_3pt_pct, career_ft_pct, avg_steals, avg_blocks, player_position,
+  pos_points AS position_avg_points
+FROM c"""
+
+_STATS = [("Points", "points"), ("Rebounds", "rebounds"), ("Assists", "assists"),
+          ("Steals", "steals"), ("Blocks", "blocks")]
+
+PLAYER_VS_POSITION_TOBIN = f"""
+WITH {_CHOSEN}
+""" + "\nUNION ALL\n".join(
+    [
+        f"SELECT player_name || ' vs Average ' || coalesce(player_position, 'NA') AS Title, "
+        f"'{name}' AS Statistic, avg_{col} AS Value, player_name AS Type FROM c"
+        for name, col in _STATS
+    ]
+    + [
+        f"SELECT player_name || ' vs Average ' || coalesce(player_position, 'NA') AS Title, "
+        f"'{name}' AS Statistic, pos_{col} AS Value, 'Avg ' || coalesce(player_position, 'NA') AS Type FROM c"
+        for name, col in _STATS
+    ]
+)
+
+PLAYERS_PAGE_SECOND = f"""
+WITH {_PLAYERS}
+SELECT page_row - 10 AS page_row, {_ROSTER}, team_name FROM (
+  SELECT row_number() OVER (ORDER BY avg_points DESC NULLS LAST, player_name ASC NULLS LAST,
+    player_position ASC NULLS LAST, games_played ASC NULLS LAST, avg_rebounds ASC NULLS LAST,
+    avg_assists ASC NULLS LAST, avg_steals ASC NULLS LAST, avg_blocks ASC NULLS LAST,
+    avg_minutes ASC NULLS LAST, team_name ASC NULLS LAST) AS page_row,
+    {_ROSTER}, team_name
+  FROM players) t
+WHERE page_row BETWEEN 11 AND 20"""

@@ -244,7 +244,7 @@ def season_standings(records: DataFrame, teams: DataFrame) -> DataFrame:
     ranked = top_k_per_group(
         regular,
         ["season"],
-        k=2**31 - 1,
+        k=None,
         order=[
             F.col("win_percentage").desc_nulls_last(),
             F.col("wins").desc_nulls_last(),

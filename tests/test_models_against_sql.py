@@ -45,6 +45,16 @@ CASES = [
     ("raw_duplicate_summary", jobs.raw_duplicate_summary, q.RAW_DUPLICATE_SUMMARY),
     ("reconcile_team_points", jobs.reconcile_team_points, q.RECONCILE_TEAM_POINTS),
     ("player_box_checks", jobs.player_box_checks, q.PLAYER_BOX_CHECKS),
+    ("season_scoring_leaders", jobs.season_scoring_leaders, q.SEASON_SCORING_LEADERS),
+    ("season_standings", jobs.season_standings, q.SEASON_STANDINGS),
+    ("team_offense", jobs.team_offense, q.TEAM_OFFENSE_HERONS),
+    ("team_defense", jobs.team_defense, q.TEAM_DEFENSE_HERONS),
+    ("player_defense", jobs.player_defense, q.PLAYER_DEFENSE_TOBIN),
+    ("player_shooting", jobs.player_shooting, q.PLAYER_SHOOTING_TOBIN),
+    ("position_cohort", jobs.position_cohort, q.POSITION_COHORT_TOBIN),
+    ("player_profile", jobs.player_profile, q.PLAYER_PROFILE_TOBIN),
+    ("player_vs_position", jobs.player_vs_position, q.PLAYER_VS_POSITION_TOBIN),
+    ("players_page", jobs.players_page, q.PLAYERS_PAGE_SECOND),
     ("team_box_checks", jobs.team_box_checks, q.TEAM_BOX_CHECKS),
 ]
 
