@@ -76,6 +76,26 @@ def newest_of(columns: list[str]) -> Column:
     )
 
 
+def filter_played(stg: DataFrame) -> DataFrame:
+    """Staged player rows of games actually played."""
+    return stg.where(played())
+
+
+def games_played(stg: DataFrame, key: str) -> DataFrame:
+    """Distinct games per entity (staged rows are unique per entity and game)."""
+    return (
+        stg.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count("game_id").alias("games_played"))
+    )
+
+
+def latest_rows(stg: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The given columns from each entity's newest staged row."""
+    grouped = stg.where(F.col(key).isNotNull()).groupBy(key).agg(newest_of(columns).alias("_l"))
+    return grouped.select(key, *[F.col(f"_l.{c}").alias(c) for c in columns])
+
+
 def updated_at(as_of: dt.datetime | None) -> Column:
     """Build-time stamp of mart rows; fixed when as_of is given."""
     if as_of is None:

@@ -47,6 +47,11 @@ def project_players(raw: DataFrame) -> DataFrame:
     return raw.select(*_project(raw, PLAYER_STAGE_COLUMNS), F.col(LOAD_SEQUENCE))
 
 
+def project_teams(raw: DataFrame) -> DataFrame:
+    """Raw team rows renamed and typed as staged, with their load time kept."""
+    return raw.select(*_project(raw, TEAM_STAGE_COLUMNS), F.col(LOAD_SEQUENCE))
+
+
 def stage_players(raw: DataFrame) -> DataFrame:
     """Clean player-game facts, unique on (player_id, game_id).
 
