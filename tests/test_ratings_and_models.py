@@ -180,3 +180,20 @@ def test_position_predictions_cover_unlabelled_players(spark, small_root):
     assert got.count() == missing.count()
     known = {r[0] for r in directory.select("player_position").distinct().collect() if r[0]}
     assert {r[0] for r in got.select("predicted_position").distinct().collect()} <= known
+
+
+def test_approx_distinct_athletes_within_tolerance(spark, small_root):
+    raw = tables.player_box(spark, small_root)
+    exact = raw.groupBy("season").agg(F.count_distinct("athlete_id").alias("exact"))
+    est = approx.approx_distinct_athletes(raw).join(exact, "season")
+    assert est.count() == exact.count()
+    assert est.where(F.abs(F.col("approx_athletes") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
+
+
+def test_role_clusters_cover_eligible_players(spark, small_root):
+    players = jobs._players(spark, small_root)
+    roles = learning.player_role_clusters(players)
+    eligible = players.where(F.col("games_played") >= 10).dropna(subset=learning.ROLE_FEATURES)
+    assert roles.count() == eligible.count()
+    assert roles.select("role").distinct().count() <= 5
+    assert roles.where(F.col("role_name").isNull()).count() == 0
