@@ -1,9 +1,8 @@
 """Data-quality reports over the raw and staged tables.
 
-Rule counts are computed in one pass where possible: rows are first grouped
-on all columns (which also yields the exact-repeat count), and every row rule
-is then a weighted conditional sum over those groups, since a rule's outcome
-is the same for identical rows.
+Row rules are conditional counts in one aggregation, combined within each
+task before anything moves. Exact repeats are found through row fingerprints
+first, so whole rows are only shuffled when they may be copies.
 """
 
 from __future__ import annotations
@@ -23,20 +22,39 @@ def _rule_rows(counts: DataFrame, rules: Sequence[str]) -> DataFrame:
     )
 
 
-def _row_rule_counts(raw: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
-    """Counts of row rules plus exact_repeat_rows, as one row per rule."""
-    copies = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(
-        F.count(F.lit(1)).alias("_copies")
+def exact_repeat_rows(raw: DataFrame) -> DataFrame:
+    """One row, one column: rows minus distinct rows over all columns.
+
+    Grouping by every column would shuffle whole rows. Instead rows are
+    first grouped by a 96-bit fingerprint (two independent hashes of all
+    columns), which moves only the fingerprints. Only rows whose fingerprint
+    repeats are then grouped by their real values, so hash collisions cannot
+    change the count; copies of one row are combined map-side before moving.
+    """
+    cols = [F.col(f"`{c}`") for c in raw.columns]
+    fingerprinted = raw.select(
+        *cols, F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")
     )
-    sums = [
-        F.coalesce(F.sum(F.when(cond, F.col("_copies"))), F.lit(0)).alias(name)
-        for name, cond in rules
-    ]
-    sums.append(
-        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("exact_repeat_rows")
+    repeated = (
+        fingerprinted.groupBy("_h1", "_h2")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("_h1", "_h2")
+    )
+    candidates = fingerprinted.join(repeated, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
+    copies = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.agg(
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("exact_repeat_rows")
+    )
+
+
+def _row_rule_counts(raw: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
+    """Counts of row rules (one pass, partial counts per task) and exact repeats."""
+    counts = raw.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in rules])
+    names = [name for name, _ in rules]
+    return _rule_rows(counts, names).unionByName(
+        _rule_rows(exact_repeat_rows(raw), ["exact_repeat_rows"])
     )
-    counts = copies.agg(*sums)
-    return _rule_rows(counts, [name for name, _ in rules] + ["exact_repeat_rows"])
 
 
 def player_box_checks(raw: DataFrame) -> DataFrame:

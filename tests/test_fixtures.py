@@ -205,3 +205,11 @@ def test_player_vs_position_shape(players):
     avg_rows = [r for r in rows if r["Type"] == "Avg NA"]
     assert len(avg_rows) == 5 and all(r["Value"] is None for r in avg_rows)
     assert {r["Title"] for r in rows} == {"Di Poe vs Average NA"}
+
+
+def test_exact_repeat_rows_counts_copies_not_hash_groups(spark):
+    from courtside.plans.quality import exact_repeat_rows
+
+    rows = [(1, None, "a"), (1, None, "a"), (1, None, "a"), (None, 1, "a"), (2, 2, None), (2, 2, None), (3, 3, "c")]
+    df = spark.createDataFrame(rows, "x long, y long, z string")
+    assert exact_repeat_rows(df).first()[0] == 3
