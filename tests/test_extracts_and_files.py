@@ -126,3 +126,16 @@ def test_ingest_season_appends_and_aligns(spark, small_root):
     assert players.select("loaded_at").distinct().count() == 1
     builds.ingest_season(lines, 2025, raw_root)
     assert sinks.read_appended(spark, f"{raw_root}/player_box").count() == 2 * appended
+
+
+def test_ingest_reports_header_only_files(spark):
+    # Made-up landed files: one with a data line, one with only its header.
+    lines = lines_df(spark, {
+        "landing/x/team_db_year_2025.csv": TEAM_FILE[:2],
+        "landing/x/player_db_year_2025.csv": PLAYER_FILE[:1],
+    })
+    summary = {r["file_name"]: tuple(r)[1:] for r in builds.ingest_season(lines, 2025, tempfile.mkdtemp()).collect()}
+    assert summary == {
+        "landing/x/team_db_year_2025.csv": ("team_box", 1, 0),
+        "landing/x/player_db_year_2025.csv": ("player_box", 0, 0),
+    }
