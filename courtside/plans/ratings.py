@@ -81,35 +81,52 @@ def _elo(games: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _elo_before(games: pd.DataFrame, k: float) -> pd.DataFrame:
+# Weight of the newest game in the exponentially weighted margin form.
+MARGIN_FORM_WEIGHT = 0.1
+
+
+def _form_before(games: pd.DataFrame, k: float) -> pd.DataFrame:
+    """Pre-game Elo and margin form of both sides, replaying games in order.
+
+    Margin form is an exponentially weighted, zero-sum running margin: after a
+    game each side moves a tenth of the way towards the margin it achieved.
+    """
     games = games.sort_values(["game_date", "game_id"], kind="mergesort")
     rating: dict[int, float] = {}
-    home_before, away_before = [], []
-    for home, away, winner in zip(
-        games["home_team_id"].to_numpy(), games["away_team_id"].to_numpy(), games["winner_team_id"].to_numpy()
+    form: dict[int, float] = {}
+    out = {"home_elo": [], "away_elo": [], "home_form": [], "away_form": []}
+    for home, away, winner, hs, as_ in zip(
+        games["home_team_id"].to_numpy(),
+        games["away_team_id"].to_numpy(),
+        games["winner_team_id"].to_numpy(),
+        games["home_score"].to_numpy(dtype="float64"),
+        games["away_score"].to_numpy(dtype="float64"),
     ):
-        rh = rating.get(home, ELO_START)
-        ra = rating.get(away, ELO_START)
-        home_before.append(rh)
-        away_before.append(ra)
+        rh, ra = rating.get(home, ELO_START), rating.get(away, ELO_START)
+        fh, fa = form.get(home, 0.0), form.get(away, 0.0)
+        out["home_elo"].append(rh)
+        out["away_elo"].append(ra)
+        out["home_form"].append(fh)
+        out["away_form"].append(fa)
         if winner == home or winner == away:
             expected = 1.0 / (1.0 + 10.0 ** ((ra - rh) / ELO_SCALE))
             delta = k * ((1.0 if winner == home else 0.0) - expected)
-            rating[home] = rh + delta
-            rating[away] = ra - delta
-    return pd.DataFrame(
-        {
-            "game_id": games["game_id"].to_numpy(dtype="int64"),
-            "home_elo": np.array(home_before, dtype="float64"),
-            "away_elo": np.array(away_before, dtype="float64"),
-        }
-    )
-
-
-def elo_before_games(results: DataFrame, k: float = ELO_K) -> DataFrame:
-    """Both sides' Elo ratings going into every game (decided games update them).
-
-    k is the update step; a larger step follows changes in strength faster.
+            rating[home], rating[away] = rh + delta, ra - delta
+        margin = hs - as_
+        if not np.isnan(margin):
+            w = MARGIN_FORM_WEIGHT
+            form[home] = (1 - w) * fh + w * margin
+            form[away] = (1 - w) * fa - w * margin
+    frame = pd.DataFrame({name: np.array(v, dtype="float64") for name, v in out.items()})
+    frame.insert(0, "game_id", games["game_id"].to_numpy(dtype="int64"))
+    return frame
+
+
+def form_before_games(results: DataFrame, k: float = ELO_K) -> DataFrame:
+    """Both sides' Elo rating and margin form going into every game.
+
+    Decided games move the Elo ratings (step k); every game with both scores
+    moves the margin form. Replayed per connected team group in date order.
     """
     games = results.select(
         "game_id",
@@ -117,13 +134,16 @@ def elo_before_games(results: DataFrame, k: float = ELO_K) -> DataFrame:
         "home_team_id",
         "away_team_id",
         F.coalesce(F.col("winner_team_id"), F.lit(-1).cast("long")).alias("winner_team_id"),
+        "home_score",
+        "away_score",
     )
     groups = connected_groups(
         games.select(F.col("home_team_id").alias("src"), F.col("away_team_id").alias("dst"))
     )
     keyed = games.join(groups, games["home_team_id"] == groups["node"]).drop("node")
     return keyed.groupBy("group").applyInPandas(
-        lambda g: _elo_before(g, k), "game_id long, home_elo double, away_elo double"
+        lambda g: _form_before(g, k),
+        "game_id long, home_elo double, away_elo double, home_form double, away_form double",
     )
 
 
