@@ -289,10 +289,15 @@ def ingest_season(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Columns shown from the read-back extract; the round trip covers every column.
+EXPORT_COLUMNS = ["athlete_id", "game_id", "game_date", "athlete_display_name", "reason", "points", "loaded_at"]
+
+
 def export_season_csv(spark: SparkSession, root: str) -> DataFrame:
-    return builds.export_season_csv(
+    back = builds.export_season_csv(
         tables.player_box(spark, root), new_run_dir(spark, "extracts"), "player", EXPORT_SEASON
     )
+    return back.select(*EXPORT_COLUMNS)
 
 
 def export_mart_csv(spark: SparkSession, root: str) -> DataFrame:
