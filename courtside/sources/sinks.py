@@ -47,21 +47,25 @@ def write_partitioned(
     date_col: str,
     cluster_col: str,
     mode: str = "overwrite",
+    replace_days_only: bool = False,
 ) -> None:
     """Write df partitioned by a day column, rows sorted by entity within files.
 
     Range partitioning on (day, entity) gives balanced tasks even when one day
     is much larger than the rest (a hot day is split across tasks by entity),
-    and each task writes only a few day folders, sorted by entity id.
+    and each task writes only a few day folders, sorted by entity id. With
+    replace_days_only, an overwrite replaces just the day folders df has rows
+    for and leaves the others untouched.
     """
     num = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    (
+    writer = (
         df.repartitionByRange(num, F.col(date_col), F.col(cluster_col))
         .sortWithinPartitions(date_col, cluster_col)
         .write.mode(mode)
-        .partitionBy(date_col)
-        .parquet(path)
     )
+    if replace_days_only:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(date_col).parquet(path)
 
 
 def publish_table(
