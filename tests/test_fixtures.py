@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from courtside.plans import marts, reports, staging
 from courtside.schemas import PLAYER_RAW_SCHEMA, TEAM_RAW_SCHEMA
