@@ -75,7 +75,9 @@ def sorted_choices(df: DataFrame, column: str, lead: str | None = None) -> DataF
     """Distinct non-null values of a column in binary text order.
 
     With lead, the list starts with that sentinel (ord 0) and values follow
-    with ord 1, 2, ...; the numbering runs over the distinct values only.
+    with ord 1, 2, ...; the numbering runs over the distinct values only, in
+    one task, so it is meant for categorical columns with a small domain
+    (positions). Without lead the result is a distributed sort.
     """
     values = df.select(column).where(F.col(column).isNotNull()).distinct()
     if lead is None:
