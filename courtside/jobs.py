@@ -234,13 +234,15 @@ LOAD_SEASON = 2024
 
 
 def load_player_extract(spark: SparkSession, root: str) -> DataFrame:
-    lines = extracts.select_files(tables.extract_lines(spark, root), season=LOAD_SEASON)
-    return extracts.parse_player_extracts(lines)
+    return builds.load_extracts(
+        tables.extract_lines(spark, root), "player", LOAD_SEASON, f"{warehouse_dir(spark)}/raw"
+    )
 
 
 def load_team_extract(spark: SparkSession, root: str) -> DataFrame:
-    lines = extracts.select_files(tables.extract_lines(spark, root), season=LOAD_SEASON)
-    return extracts.parse_team_extracts(lines)
+    return builds.load_extracts(
+        tables.extract_lines(spark, root), "team", LOAD_SEASON, f"{warehouse_dir(spark)}/raw"
+    )
 
 
 def quarantine_extract_lines(spark: SparkSession, root: str) -> DataFrame:

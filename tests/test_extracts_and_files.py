@@ -139,3 +139,13 @@ def test_ingest_reports_header_only_files(spark):
         "landing/x/team_db_year_2025.csv": ("team_box", 1, 0),
         "landing/x/player_db_year_2025.csv": ("player_box", 0, 0),
     }
+
+
+def test_load_extracts_appends_parsed_rows(spark):
+    lines = lines_df(spark, {"landing/x/team_db_year_2024.csv": TEAM_FILE})
+    raw_root = tempfile.mkdtemp(prefix="raw-")
+    parsed = builds.load_extracts(lines, "team", 2024, raw_root)
+    assert parsed.count() == 2
+    appended = sinks.read_appended(spark, f"{raw_root}/team_box")
+    assert appended.count() == 2 and appended.where(F.col("loaded_at").isNull()).count() == 0
+    assert sinks.read_appended(spark, f"{raw_root}/quarantine").count() == 1
