@@ -315,6 +315,10 @@ def team_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
     return ratings.team_elo_ratings(games.game_results(_stg_teams(spark, root)))
 
 
+def team_season_elo(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.team_season_elo(games.game_results(_stg_teams(spark, root)))
+
+
 def team_simple_ratings(spark: SparkSession, root: str) -> DataFrame:
     return ratings.team_simple_ratings(games.game_results(_stg_teams(spark, root)))
 

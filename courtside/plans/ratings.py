@@ -166,6 +166,55 @@ def team_elo_ratings(results: DataFrame) -> DataFrame:
     )
 
 
+def _season_end_elo(games: pd.DataFrame) -> pd.DataFrame:
+    games = games.sort_values(["game_date", "game_id"], kind="mergesort")
+    rating: dict[int, float] = {}
+    last: dict[tuple[float, int], float] = {}
+    rated: dict[tuple[float, int], int] = {}
+    for season, home, away, winner in zip(
+        games["season"].to_numpy(dtype="float64"),
+        games["home_team_id"].to_numpy(),
+        games["away_team_id"].to_numpy(),
+        games["winner_team_id"].to_numpy(),
+    ):
+        rh = rating.get(home, ELO_START)
+        ra = rating.get(away, ELO_START)
+        expected = 1.0 / (1.0 + 10.0 ** ((ra - rh) / ELO_SCALE))
+        delta = ELO_K * ((1.0 if winner == home else 0.0) - expected)
+        rating[home], rating[away] = rh + delta, ra - delta
+        for team in (home, away):
+            last[(season, team)] = rating[team]
+            rated[(season, team)] = rated.get((season, team), 0) + 1
+    keys = list(last)
+    return pd.DataFrame(
+        {
+            "season": np.array([k[0] for k in keys], dtype="float64"),
+            "team_id": np.array([k[1] for k in keys], dtype="int64"),
+            "rating": np.array([last[k] for k in keys], dtype="float64"),
+            "games_rated": np.array([rated[k] for k in keys], dtype="int64"),
+        }
+    )
+
+
+def team_season_elo(results: DataFrame) -> DataFrame:
+    """Each team's Elo rating at the end of every season it played.
+
+    The same replay as team_elo_ratings (decided games, date order, step 20,
+    ratings carried across seasons), reporting the rating after the team's
+    last decided game of each season and the season's number of rated games.
+    """
+    decided = results.where(F.col("winner_team_id").isNotNull()).select(
+        "game_id", "game_date", "season", "home_team_id", "away_team_id", "winner_team_id"
+    )
+    groups = connected_groups(
+        decided.select(F.col("home_team_id").alias("src"), F.col("away_team_id").alias("dst"))
+    )
+    keyed = decided.join(groups, decided["home_team_id"] == groups["node"]).drop("node")
+    return keyed.groupBy("group").applyInPandas(
+        _season_end_elo, "season double, team_id long, rating double, games_rated long"
+    )
+
+
 def _srs(games: pd.DataFrame) -> pd.DataFrame:
     teams = np.unique(np.concatenate([games["team_id"].to_numpy(), games["opponent_id"].to_numpy()]))
     index = {t: i for i, t in enumerate(teams)}

@@ -38,6 +38,28 @@ def test_elo_matches_sequential_replay(results):
         assert got[t]["games_rated"] == games_rated[t]
 
 
+def test_season_end_elo_matches_replay(results):
+    rows = sorted(
+        (r for r in results.collect() if r["winner_team_id"] is not None),
+        key=lambda r: (r["game_date"] is None, r["game_date"], r["game_id"]),
+    )
+    rating, last, rated = {}, {}, {}
+    for r in rows:
+        h, a = r["home_team_id"], r["away_team_id"]
+        rh, ra = rating.get(h, 1500.0), rating.get(a, 1500.0)
+        e = 1 / (1 + 10 ** ((ra - rh) / 400))
+        d = 20 * ((1.0 if r["winner_team_id"] == h else 0.0) - e)
+        rating[h], rating[a] = rh + d, ra - d
+        for t in (h, a):
+            last[(r["season"], t)] = rating[t]
+            rated[(r["season"], t)] = rated.get((r["season"], t), 0) + 1
+    got = {(r["season"], r["team_id"]): r for r in ratings.team_season_elo(results).collect()}
+    assert set(got) == set(last)
+    for key, value in last.items():
+        assert got[key]["rating"] == pytest.approx(value, abs=1e-9)
+        assert got[key]["games_rated"] == rated[key]
+
+
 def test_simple_ratings_solve_their_equations(results):
     got = {(r["season"], r["team_id"]): r["rating"] for r in ratings.team_simple_ratings(results).collect()}
     sides = games.team_sides(results).where(F.col("points_for").isNotNull()).collect()
