@@ -29,7 +29,7 @@ COMMIT_SCHEMA = "version string, row_count long, committed_at timestamp"
 LISTING_CONF = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def _bounded_listing(spark: SparkSession) -> None:
+def bound_partition_listing(spark: SparkSession) -> None:
     wanted = max(spark.sparkContext.defaultParallelism * 2, 8)
     current = int(spark.conf.get(LISTING_CONF, "10000"))
     if current > wanted:
@@ -81,7 +81,7 @@ def publish_table(
     from storage instead of recomputing df.
     """
     spark = df.sparkSession
-    _bounded_listing(spark)
+    bound_partition_listing(spark)
     version = new_version()
     data_path = f"{table}/versions/{version}"
     if partition_by:
@@ -129,7 +129,7 @@ def latest_commit(spark: SparkSession, table: str) -> tuple[str, int]:
 
 def read_table(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
     """The newest committed version of a published table."""
-    _bounded_listing(spark)
+    bound_partition_listing(spark)
     version, _ = latest_commit(spark, table)
     return _read_version(spark, f"{table}/versions/{version}", schema)
 
