@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +40,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = after
     ends = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return ends.unionByName(links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+
+
+def star_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links from each id to the smallest of its component, for links within one task."""
+    ids, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
+    one, other = ends[: len(a)], ends[len(a) :]
+    labels = np.arange(len(ids))
+    while True:
+        lower = labels.copy()
+        np.minimum.at(lower, one, labels[other])
+        np.minimum.at(lower, other, labels[one])
+        lower = lower[lower]
+        if (lower == labels).all():
+            moved = labels < np.arange(len(ids))
+            return ids[moved], ids[labels[moved]]
+        labels = lower
