@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 
 
 def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -63,3 +63,7 @@ class Powers:
         steps = np.full(size, base, np.uint64)
         steps[0] = 1
         return np.cumprod(steps, dtype=np.uint64)
+
+
+# One pair of tables per worker process, whatever operators run in it.
+POWERS = Powers()

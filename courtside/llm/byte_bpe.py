@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 19
 # Encoded pre-tokens a worker remembers, each of at most CACHED_CHARS.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 CACHED_CHARS = 40
 
 

@@ -17,17 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.arrow_text import Powers, byte_codes, mix, pieces
+from courtside.llm.arrow_text import POWERS, byte_codes, mix, pieces
 from courtside.llm.storage import Scratch
 
 TRIGGER_BYTES = 128
 CODES = byte_codes(21)
-POWERS = Powers()
 PHRASES = "trigger long, content long, text_hash long, first long, last long, copies long"
 SPANS = "text_hash long, start long, stop long"
 # Phrases of one trigger that a task orders together; more are counted by string.
 GROUP_LIMIT = 2000
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def repeated_spans(docs: DataFrame, scratch: Scratch, text_col: str = "text", length: int = 400) -> DataFrame:
@@ -115,7 +114,7 @@ def _parse(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
     """
     for batch in batches:
         hashes = batch.column("text_hash").to_numpy()
-        for row, data, bounds in pieces(batch.column("text"), BLOCK_BYTES // 2):
+        for row, data, bounds in pieces(batch.column("text")):
             up, down = POWERS.upto(len(data) + 1)
             sums = np.zeros(len(data) + 1, np.uint64)
             np.cumsum(CODES[data] * up[: len(data)], out=sums[1:])

@@ -7,13 +7,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from courtside.llm.arrow_text import Powers, byte_codes, mix, pieces
+from courtside.llm.arrow_text import POWERS, byte_codes, mix, pieces
 
 # Words are runs of bytes other than space and the control characters 9 to 13.
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 CODES = byte_codes(11)
 CODES[65:91] = CODES[97:123]  # A-Z hash as a-z
-POWERS = Powers()
 PLACES = np.random.default_rng(12).integers(0, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 

@@ -19,7 +19,7 @@ WORDS = re.compile(r"[^\W\d_]+")
 BACKGROUND = -0.5
 # A word unseen in training takes the score of its beginning.
 STEMS = (5, 4)
-MEMORY = 400_000
+MEMORY = 150_000
 PASSAGES = "array<struct<start:int,stop:int,score:double>>"
 
 
@@ -51,7 +51,7 @@ class ToxicityModel:
     deviations or more keep a score.
     """
 
-    def __init__(self, counts: dict[str, tuple[int, int]], totals: tuple[int, int], share: float = 0.05, min_z: float = 3.3):
+    def __init__(self, counts: dict[str, tuple[int, int]], totals: tuple[int, int], share: float = 0.05, min_z: float = 2.8):
         every = max(sum(totals), 1)
         prior = share * every
         self.odds: dict[str, float] = {}
@@ -88,11 +88,17 @@ class ToxicityModel:
         return self.__dict__ | {"_scores": None}
 
     def segments(self, text: str) -> tuple[list[tuple[int, int, float]], int]:
-        """All maximal scoring segments as (first word, last word, score), and the number of words."""
+        """All maximal scoring segments as (first word, last word, score), and the number of words.
+
+        A word scores where it stands first, so that endless repeats of one
+        doubtful word do not add up.
+        """
         if self._scores is None:
             self._scores = Scores(self.odds)
-        scores = list(map(self._scores.__getitem__, WORDS.findall(text.lower())))
-        signs = [i for i, score in enumerate(scores) if score]
+        words = WORDS.findall(text.lower())
+        scores = list(map(self._scores.__getitem__, words))
+        firsts = {words[i]: i for i in range(len(words) - 1, -1, -1) if scores[i]}
+        signs = sorted(firsts.values())
         # Each open segment: first and last word, and the running total before and after it.
         found: list[tuple[int, int, float, float]] = []
         total, last = 0.0, -1
