@@ -193,6 +193,10 @@ def season_scoring_leaders(spark: SparkSession, root: str) -> DataFrame:
     return games.season_scoring_leaders(games.player_season_stats(_stg_players(spark, root)))
 
 
+def player_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return games.player_streaks(_stg_players(spark, root))
+
+
 def season_standings(spark: SparkSession, root: str) -> DataFrame:
     stg = _stg_teams(spark, root)
     return games.season_standings(games.team_season_records(stg), marts.team_info(stg))
@@ -285,6 +289,17 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def refresh_after_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The yearly run: ingest the newest season, then rebuild the marts with it."""
+    raw_root = f"{warehouse_dir(spark)}/raw"
+    builds.ingest_season(tables.extract_lines(spark, root), INGEST_SEASON, raw_root)
+    return builds.refresh_marts(
+        builds.with_ingested(tables.player_box(spark, root), raw_root, tables.PLAYER_BOX),
+        builds.with_ingested(tables.team_box(spark, root), raw_root, tables.TEAM_BOX),
+        warehouse_dir(spark),
+    )
+
+
 def ingest_season(spark: SparkSession, root: str) -> DataFrame:
     return builds.ingest_season(
         tables.extract_lines(spark, root), INGEST_SEASON, f"{warehouse_dir(spark)}/raw"

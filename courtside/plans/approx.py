@@ -17,7 +17,7 @@ from courtside.plans.marts import played
 
 # Relative standard deviation of the distinct-count sketch: 1% keeps 95% of
 # estimates within about 2% of the truth.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.02
 # Quantile summary accuracy: the rank error is at most count / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)

@@ -7,7 +7,7 @@ keep only the top rows of each season.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.expressions import is_regular_team, pct_or_null, pct_or_zero, rounded_mean
@@ -237,19 +237,40 @@ def season_scoring_leaders(season_stats: DataFrame, k: int = 10) -> DataFrame:
 def season_standings(records: DataFrame, teams: DataFrame) -> DataFrame:
     """Per-season standings of regular teams, by win %, then wins, then id.
 
-    A team is regular by its latest name in the team mart.
+    A team is regular by its latest name in the team mart. A season has few
+    different records however many teams it has, so positions are counted over
+    the records first and then over the teams that share one.
     """
     special = teams.where(~is_regular_team("team_name")).select("team_id")
     regular = records.join(special, "team_id", "left_anti")
-    ranked = top_k_per_group(
-        regular,
-        ["season"],
-        k=None,
-        order=[
-            F.col("win_percentage").desc_nulls_last(),
-            F.col("wins").desc_nulls_last(),
-            F.col("team_id").asc(),
-        ],
-        rank_col="position",
+    record = ["season", "win_percentage", "wins"]
+    better = Window.partitionBy("season").orderBy(
+        F.col("win_percentage").desc_nulls_last(), F.col("wins").desc_nulls_last()
+    ).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = regular.groupBy(*record).count()
+    ahead = ahead.select(
+        *[F.col(name).alias(f"_{name}") for name in record],
+        F.coalesce(F.sum("count").over(better), F.lit(0)).alias("_ahead"),
     )
+    placed = regular.join(ahead, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in record])
+    among = F.row_number().over(Window.partitionBy(*record).orderBy("team_id"))
+    ranked = placed.withColumn("position", F.col("_ahead") + among)
     return ranked.select("season", "position", "team_id", "win_percentage")
+
+
+def player_streaks(stg_players: DataFrame, points: float = 20) -> DataFrame:
+    """Each player's longest run of consecutive played games with that many points.
+
+    Of equally long runs the first counts. Players without such a game are left
+    out, and so is the feed's placeholder athlete 0, who is not one person.
+    """
+    games = stg_players.where(played() & (F.col("player_id") != 0))
+    so_far = Window.partitionBy("player_id").orderBy("game_date", "game_id")
+    hit = F.coalesce(F.col("points") >= points, F.lit(False))
+    misses = F.sum((~hit).cast("long")).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs = games.select("player_id", "game_date", hit.alias("_hit"), misses.alias("_run")).where("_hit")
+    runs = runs.groupBy("player_id", "_run").agg(
+        F.count("*").alias("streak_games"), F.min("game_date").alias("first_date"), F.max("game_date").alias("last_date")
+    )
+    best = F.max_by(F.struct("streak_games", "first_date", "last_date"), F.struct("streak_games", -F.col("_run")))
+    return runs.groupBy("player_id").agg(best.alias("best")).select("player_id", "best.*")

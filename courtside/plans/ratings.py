@@ -24,12 +24,13 @@ ELO_K = 20.0
 ELO_SCALE = 400.0
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_groups(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as (src, dst) pairs.
 
     Every node starts with its own id as label and repeatedly takes the
-    smallest label among itself and its neighbours until no label changes.
-    Each round joins the edge list with the current labels and is
+    smallest label among itself and its neighbours, and then the label of that
+    node, until no label changes. Following labels makes each step reach twice
+    as far as the one before, so long chains need few rounds. Each round joins the edge list with the current labels and is
     checkpointed, so the lineage stays one round deep. Returns (node, group),
     where group is the smallest node id of the component.
     """
@@ -39,7 +40,7 @@ def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     ).distinct().checkpoint()
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("group", F.col("node"))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels, both["dst"] == labels["node"]).select(
             both["src"].alias("node"), F.col("group").alias("offer")
         )
@@ -47,14 +48,15 @@ def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             labels.join(offered, "node", "left")
             .groupBy("node")
             .agg(F.least(F.min("group"), F.min("offer")).alias("group"))
-        ).checkpoint()
+        )
+        further = updated.select(F.col("node").alias("group"), F.col("group").alias("further"))
+        updated = updated.join(further, "group").select("node", F.col("further").alias("group")).checkpoint()
         changed = updated.join(labels.withColumnRenamed("group", "old"), "node").where(
             F.col("group") != F.col("old")
         ).limit(1).count()
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError("connected_groups did not converge")
 
 
 def _elo(games: pd.DataFrame) -> pd.DataFrame:

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,16 @@ COMMIT_SCHEMA = "version string, row_count long, committed_at timestamp"
 LISTING_CONF = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def bound_partition_listing(spark: SparkSession) -> None:
+@contextmanager
+def bounded_listing(spark: SparkSession) -> Iterator[None]:
+    """List partition folders with few tasks inside the block, then as before."""
+    before = spark.conf.get(LISTING_CONF, "10000")
     wanted = max(spark.sparkContext.defaultParallelism * 2, 8)
-    current = int(spark.conf.get(LISTING_CONF, "10000"))
-    if current > wanted:
-        spark.conf.set(LISTING_CONF, str(wanted))
+    spark.conf.set(LISTING_CONF, str(min(int(before), wanted)))
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_CONF, before)
 
 
 def new_version() -> str:
@@ -47,25 +53,16 @@ def write_partitioned(
     date_col: str,
     cluster_col: str,
     mode: str = "overwrite",
-    replace_days_only: bool = False,
 ) -> None:
     """Write df partitioned by a day column, rows sorted by entity within files.
 
     Range partitioning on (day, entity) gives balanced tasks even when one day
     is much larger than the rest (a hot day is split across tasks by entity),
-    and each task writes only a few day folders, sorted by entity id. With
-    replace_days_only, an overwrite replaces just the day folders df has rows
-    for and leaves the others untouched.
+    and each task writes only a few day folders, sorted by entity id. The
+    number of tasks follows the shuffle setting and the size of the data.
     """
-    num = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    writer = (
-        df.repartitionByRange(num, F.col(date_col), F.col(cluster_col))
-        .sortWithinPartitions(date_col, cluster_col)
-        .write.mode(mode)
-    )
-    if replace_days_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(date_col).parquet(path)
+    ranged = df.repartitionByRange(F.col(date_col), F.col(cluster_col))
+    ranged.sortWithinPartitions(date_col, cluster_col).write.mode(mode).partitionBy(date_col).parquet(path)
 
 
 def publish_table(
@@ -81,7 +78,6 @@ def publish_table(
     from storage instead of recomputing df.
     """
     spark = df.sparkSession
-    bound_partition_listing(spark)
     version = new_version()
     data_path = f"{table}/versions/{version}"
     if partition_by:
@@ -103,7 +99,8 @@ def _read_version(spark: SparkSession, data_path: str, schema: StructType | None
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(data_path)
+    with bounded_listing(spark):
+        df = reader.parquet(data_path)
     if schema is not None:
         df = df.select(*[f.name for f in schema.fields])
     return df
@@ -129,7 +126,6 @@ def latest_commit(spark: SparkSession, table: str) -> tuple[str, int]:
 
 def read_table(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
     """The newest committed version of a published table."""
-    bound_partition_listing(spark)
     version, _ = latest_commit(spark, table)
     return _read_version(spark, f"{table}/versions/{version}", schema)
 

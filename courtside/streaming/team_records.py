@@ -2,11 +2,10 @@
 
 Team rows arrive in load order. The first arrival of each (team_id, game_id)
 counts and later repeats and corrections are ignored. Each micro-batch keeps
-its earliest-loaded row per key, drops keys already kept by earlier batches
-(an anti-join against the kept table, pruned to earlier batch folders) and
-writes the new keys to its own batch folder. A re-run batch rewrites only its
-folder, so restarts neither lose nor double-count a game. Records are then a
-grouped count over the kept rows.
+its earliest-loaded row per key and writes it to its own batch folder, so the
+cost of a batch does not grow with those before it. A re-run batch rewrites only
+its folder, so restarts neither lose nor double-count a game. Reading keeps the
+row of the earliest batch per key and counts records over those.
 """
 
 from __future__ import annotations
@@ -46,13 +45,7 @@ def track_team_records(
     empty.write.mode("overwrite").parquet(_kept_dir(state_root, -1))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_arrivals(batch)
-        kept = spark.read.schema(KEPT_SCHEMA + ", batch long").parquet(state_root)
-        earlier = kept.where(F.col("batch") < batch_id).select(*KEYS)
-        new = firsts.join(
-            earlier, [firsts[k].eqNullSafe(earlier[k]) for k in KEYS], "left_anti"
-        )
-        new.write.mode("overwrite").parquet(_kept_dir(state_root, batch_id))
+        first_arrivals(batch).write.mode("overwrite").parquet(_kept_dir(state_root, batch_id))
 
     query = (
         spark.readStream.schema(schema)
@@ -70,8 +63,9 @@ def track_team_records(
 def team_records(spark: SparkSession, state_root: str) -> DataFrame:
     """Games, wins and losses per team from the kept first arrivals."""
     kept = spark.read.schema(KEPT_SCHEMA + ", batch long").parquet(state_root)
+    games = kept.where(F.col("team_id").isNotNull()).groupBy(*KEYS)
     return (
-        kept.where(F.col("team_id").isNotNull())
+        games.agg(F.min(F.struct("batch", "team_winner"))["team_winner"].alias("team_winner"))
         .groupBy("team_id")
         .agg(
             F.count_distinct("game_id").alias("games"),

@@ -210,10 +210,11 @@ def test_approx_distinct_athletes_within_tolerance(spark, small_root):
     assert est.where(F.abs(F.col("approx_athletes") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
 
 
-def test_role_clusters_cover_eligible_players(spark, small_root):
+def test_role_clusters_cover_every_player(spark, small_root):
     players = jobs._players(spark, small_root)
     roles = learning.player_role_clusters(players)
-    eligible = players.where(F.col("games_played") >= 10).dropna(subset=learning.ROLE_FEATURES)
-    assert roles.count() == eligible.count()
+    assert players.where(F.col("games_played") == 1).count() > 0
+    assert roles.select("player_id").exceptAll(players.select("player_id")).count() == 0
+    assert roles.count() == players.count()
     assert roles.select("role").distinct().count() <= 5
     assert roles.where(F.col("role_name").isNull()).count() == 0
