@@ -31,7 +31,7 @@ SCHEMA = (
     "part int, shard int, n_docs long, n_tokens long, id_bytes int, "
     "ids binary, boundaries binary, doc_ids binary, no_id binary"
 )
-CACHED_WORDS = 200_000
+CACHED_WORDS = 1_200_000
 CACHED_CHARS = 40
 JOINED_WORDS = 512
 # A sign that stands alone between joined words; words that hold it go alone.
