@@ -1,9 +1,9 @@
-"""Approximate aggregates: sketch-based distinct counts and quantiles.
+"""Approximate aggregates: distinct counts by sketch, and quantiles.
 
-Both run as ordinary grouped aggregations whose buffers are fixed-size
-sketches (HyperLogLog++ for distinct counts, a quantile summary for
-percentiles), merged after the shuffle. A hot key, such as the feed's
-placeholder athlete, is summarised within each map task before it moves.
+Both run as ordinary grouped aggregations with small buffers (HyperLogLog++
+for distinct counts, counts per value for percentiles), merged after the
+shuffle. A hot key, such as the feed's placeholder athlete, is summarised
+within each map task before it moves.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from courtside.plans.marts import played
 # Relative standard deviation of the distinct-count sketch: 1% keeps 95% of
 # estimates within about 2% of the truth.
 DISTINCT_RSD = 0.02
-# Quantile summary accuracy: the rank error is at most count / accuracy.
-QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 
 
@@ -47,22 +45,21 @@ def approx_points_quantiles(
     """Scoring percentiles per position over played games.
 
     A player's position is the one in the player directory (the newest
-    staged row), joined on player_id.
+    staged row), joined on player_id. Games are first counted per player and
+    points, so a player with very many games brings few rows to the join, and
+    the percentiles weigh each of the few distinct points by its count.
     """
     positions = directory.where(F.col("player_position").isNotNull()).select(
         "player_id", "player_position"
     )
-    games = stg_players.where(played() & F.col("points").isNotNull()).select("player_id", "points")
+    games = stg_players.where(played() & F.col("points").isNotNull())
+    games = games.groupBy("player_id", "points").agg(F.count("*").alias("_games"))
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
     summary = (
         games.join(positions, "player_id")
         .groupBy("player_position")
-        .agg(
-            F.percentile_approx(
-                "points", [float(q) for q in quantiles], QUANTILE_ACCURACY
-            ).alias("_values")
-        )
+        .agg(F.percentile("points", qs, F.col("_games")).alias("_values"))
     )
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
     return summary.select(
         "player_position",
         F.explode(F.arrays_zip(qs.alias("q"), F.col("_values").alias("points_q"))).alias("z"),

@@ -1,8 +1,7 @@
 """Data-quality reports over the raw and staged tables.
 
-Row rules are conditional counts in one aggregation, combined within each
-task before anything moves. Exact repeats are found through row fingerprints
-first, so whole rows are only shuffled when they may be copies.
+Row rules and exact repeats come from one scan: rows are grouped by a short
+fingerprint of all their columns, so no whole row is ever shuffled.
 """
 
 from __future__ import annotations
@@ -22,39 +21,33 @@ def _rule_rows(counts: DataFrame, rules: Sequence[str]) -> DataFrame:
     )
 
 
-def exact_repeat_rows(raw: DataFrame) -> DataFrame:
-    """One row, one column: rows minus distinct rows over all columns.
+def _fingerprint(raw: DataFrame) -> list[Column]:
+    """Three columns that are equal for equal rows and, in practice, for no others.
 
-    Grouping by every column would shuffle whole rows. Instead rows are
-    first grouped by a 96-bit fingerprint (two independent hashes of all
-    columns), which moves only the fingerprints. Only rows whose fingerprint
-    repeats are then grouped by their real values, so hash collisions cannot
-    change the count; copies of one row are combined map-side before moving.
+    Two 64-bit hashes with different starts leave odds below 1e-14 that any two
+    of 10**12 different rows agree. Hashes skip nulls, so the third column says
+    where the nulls are.
     """
-    cols = [F.col(f"`{c}`") for c in raw.columns]
-    fingerprinted = raw.select(
-        *cols, F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")
-    )
-    repeated = (
-        fingerprinted.groupBy("_h1", "_h2")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("_h1", "_h2")
-    )
-    candidates = fingerprinted.join(repeated, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
-    copies = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    return copies.agg(
-        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("exact_repeat_rows")
-    )
+    columns = [F.col(f"`{name}`") for name in raw.columns]
+    nulls = F.concat(*[F.when(column.isNull(), "1").otherwise("0") for column in columns])
+    return [
+        F.xxhash64(F.lit(1), *columns).alias("_h1"),
+        F.xxhash64(F.lit(2), *columns).alias("_h2"),
+        F.xxhash64(nulls).alias("_nulls"),
+    ]
 
 
-def _row_rule_counts(raw: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
-    """Counts of row rules (one pass, partial counts per task) and exact repeats."""
-    counts = raw.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in rules])
+def row_checks(raw: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
+    """Violations of each row rule, and exact repeats: rows minus distinct rows over all columns."""
     names = [name for name, _ in rules]
-    return _rule_rows(counts, names).unionByName(
-        _rule_rows(exact_repeat_rows(raw), ["exact_repeat_rows"])
+    flags = [F.coalesce(rule, F.lit(False)).alias(name) for name, rule in rules]
+    rows = raw.select(*_fingerprint(raw), *flags)
+    distinct = rows.groupBy("_h1", "_h2", "_nulls", *names).agg(F.count("*").alias("_copies"))
+    counts = distinct.agg(
+        *[F.coalesce(F.sum(F.when(F.col(name), F.col("_copies"))), F.lit(0)).alias(name) for name in names],
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("exact_repeat_rows"),
     )
+    return _rule_rows(counts, [*names, "exact_repeat_rows"])
 
 
 def player_box_checks(raw: DataFrame) -> DataFrame:
@@ -83,12 +76,12 @@ def player_box_checks(raw: DataFrame) -> DataFrame:
             & (F.col("athlete_id") != F.lit(0)),
         ),
     ]
-    return _row_rule_counts(raw, rules)
+    return row_checks(raw, rules)
 
 
 def team_box_checks(raw: DataFrame) -> DataFrame:
     """Data-quality counts on the raw team table, one row per rule."""
-    row_rules = _row_rule_counts(
+    row_rules = row_checks(
         raw,
         [
             ("null_team_id", F.col("team_id").isNull()),

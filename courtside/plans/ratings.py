@@ -11,9 +11,11 @@ groups are rated in parallel.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from courtside.plans.games import team_sides
@@ -30,9 +32,10 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     Every node starts with its own id as label and repeatedly takes the
     smallest label among itself and its neighbours, and then the label of that
     node, until no label changes. Following labels makes each step reach twice
-    as far as the one before, so long chains need few rounds. Each round joins the edge list with the current labels and is
-    checkpointed, so the lineage stays one round deep. Returns (node, group),
-    where group is the smallest node id of the component.
+    as far as the one before, so long chains need few rounds. Each round joins
+    the edge list with the current labels and is checkpointed, so the lineage
+    stays one round deep. Returns (node, group), where group is the smallest
+    node id of the component.
     """
     checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(
@@ -59,21 +62,35 @@ def connected_groups(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def _by_team_group(games: DataFrame) -> GroupedData:
+    """Games grouped by the connected group of teams that they belong to."""
+    groups = connected_groups(games.select(F.col("home_team_id").alias("src"), F.col("away_team_id").alias("dst")))
+    return games.join(groups, games["home_team_id"] == groups["node"]).drop("node").groupBy("group")
+
+
+class Elo(dict):
+    """Current rating per team; a team without games has the starting rating."""
+
+    def __missing__(self, team: int) -> float:
+        return ELO_START
+
+    def play(self, home: int, away: int, winner: int, k: float = ELO_K) -> None:
+        """Move both sides' ratings by what the result differs from the expected one."""
+        expected = 1.0 / (1.0 + 10.0 ** ((self[away] - self[home]) / ELO_SCALE))
+        delta = k * (float(winner == home) - expected)
+        self[home] += delta
+        self[away] -= delta
+
+
 def _elo(games: pd.DataFrame) -> pd.DataFrame:
     games = games.sort_values(["game_date", "game_id"], kind="mergesort")
-    rating: dict[int, float] = {}
-    rated: dict[int, int] = {}
+    rating = Elo()
+    rated: Counter[int] = Counter()
     for home, away, winner in zip(
         games["home_team_id"].to_numpy(), games["away_team_id"].to_numpy(), games["winner_team_id"].to_numpy()
     ):
-        rh = rating.get(home, ELO_START)
-        ra = rating.get(away, ELO_START)
-        expected = 1.0 / (1.0 + 10.0 ** ((ra - rh) / ELO_SCALE))
-        delta = ELO_K * ((1.0 if winner == home else 0.0) - expected)
-        rating[home] = rh + delta
-        rating[away] = ra - delta
-        rated[home] = rated.get(home, 0) + 1
-        rated[away] = rated.get(away, 0) + 1
+        rating.play(home, away, winner)
+        rated.update((home, away))
     return pd.DataFrame(
         {
             "team_id": np.array(list(rating.keys()), dtype="int64"),
@@ -94,7 +111,7 @@ def _form_before(games: pd.DataFrame, k: float) -> pd.DataFrame:
     game each side moves a tenth of the way towards the margin it achieved.
     """
     games = games.sort_values(["game_date", "game_id"], kind="mergesort")
-    rating: dict[int, float] = {}
+    rating = Elo()
     form: dict[int, float] = {}
     out = {"home_elo": [], "away_elo": [], "home_form": [], "away_form": []}
     for home, away, winner, hs, as_ in zip(
@@ -104,16 +121,13 @@ def _form_before(games: pd.DataFrame, k: float) -> pd.DataFrame:
         games["home_score"].to_numpy(dtype="float64"),
         games["away_score"].to_numpy(dtype="float64"),
     ):
-        rh, ra = rating.get(home, ELO_START), rating.get(away, ELO_START)
         fh, fa = form.get(home, 0.0), form.get(away, 0.0)
-        out["home_elo"].append(rh)
-        out["away_elo"].append(ra)
+        out["home_elo"].append(rating[home])
+        out["away_elo"].append(rating[away])
         out["home_form"].append(fh)
         out["away_form"].append(fa)
         if winner == home or winner == away:
-            expected = 1.0 / (1.0 + 10.0 ** ((ra - rh) / ELO_SCALE))
-            delta = k * ((1.0 if winner == home else 0.0) - expected)
-            rating[home], rating[away] = rh + delta, ra - delta
+            rating.play(home, away, winner, k)
         margin = hs - as_
         if not np.isnan(margin):
             w = MARGIN_FORM_WEIGHT
@@ -139,11 +153,7 @@ def form_before_games(results: DataFrame, k: float = ELO_K) -> DataFrame:
         "home_score",
         "away_score",
     )
-    groups = connected_groups(
-        games.select(F.col("home_team_id").alias("src"), F.col("away_team_id").alias("dst"))
-    )
-    keyed = games.join(groups, games["home_team_id"] == groups["node"]).drop("node")
-    return keyed.groupBy("group").applyInPandas(
+    return _by_team_group(games).applyInPandas(
         lambda g: _form_before(g, k),
         "game_id long, home_elo double, away_elo double, home_form double, away_form double",
     )
@@ -159,34 +169,24 @@ def team_elo_ratings(results: DataFrame) -> DataFrame:
     decided = results.where(F.col("winner_team_id").isNotNull()).select(
         "game_id", "game_date", "home_team_id", "away_team_id", "winner_team_id"
     )
-    groups = connected_groups(
-        decided.select(F.col("home_team_id").alias("src"), F.col("away_team_id").alias("dst"))
-    )
-    keyed = decided.join(groups, decided["home_team_id"] == groups["node"]).drop("node")
-    return keyed.groupBy("group").applyInPandas(
-        _elo, "team_id long, rating double, games_rated long"
-    )
+    return _by_team_group(decided).applyInPandas(_elo, "team_id long, rating double, games_rated long")
 
 
 def _season_end_elo(games: pd.DataFrame) -> pd.DataFrame:
     games = games.sort_values(["game_date", "game_id"], kind="mergesort")
-    rating: dict[int, float] = {}
+    rating = Elo()
     last: dict[tuple[float, int], float] = {}
-    rated: dict[tuple[float, int], int] = {}
+    rated: Counter[tuple[float, int]] = Counter()
     for season, home, away, winner in zip(
         games["season"].to_numpy(dtype="float64"),
         games["home_team_id"].to_numpy(),
         games["away_team_id"].to_numpy(),
         games["winner_team_id"].to_numpy(),
     ):
-        rh = rating.get(home, ELO_START)
-        ra = rating.get(away, ELO_START)
-        expected = 1.0 / (1.0 + 10.0 ** ((ra - rh) / ELO_SCALE))
-        delta = ELO_K * ((1.0 if winner == home else 0.0) - expected)
-        rating[home], rating[away] = rh + delta, ra - delta
+        rating.play(home, away, winner)
         for team in (home, away):
             last[(season, team)] = rating[team]
-            rated[(season, team)] = rated.get((season, team), 0) + 1
+            rated[(season, team)] += 1
     keys = list(last)
     return pd.DataFrame(
         {
@@ -208,11 +208,7 @@ def team_season_elo(results: DataFrame) -> DataFrame:
     decided = results.where(F.col("winner_team_id").isNotNull()).select(
         "game_id", "game_date", "season", "home_team_id", "away_team_id", "winner_team_id"
     )
-    groups = connected_groups(
-        decided.select(F.col("home_team_id").alias("src"), F.col("away_team_id").alias("dst"))
-    )
-    keyed = decided.join(groups, decided["home_team_id"] == groups["node"]).drop("node")
-    return keyed.groupBy("group").applyInPandas(
+    return _by_team_group(decided).applyInPandas(
         _season_end_elo, "season double, team_id long, rating double, games_rated long"
     )
 

@@ -207,8 +207,8 @@ def test_player_vs_position_shape(players):
 
 
 def test_exact_repeat_rows_counts_copies_not_hash_groups(spark):
-    from courtside.plans.quality import exact_repeat_rows
+    from courtside.plans.quality import row_checks
 
     rows = [(1, None, "a"), (1, None, "a"), (1, None, "a"), (None, 1, "a"), (2, 2, None), (2, 2, None), (3, 3, "c")]
     df = spark.createDataFrame(rows, "x long, y long, z string")
-    assert exact_repeat_rows(df).first()[0] == 3
+    assert row_checks(df, []).first().violations == 3
