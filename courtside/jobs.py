@@ -8,9 +8,24 @@ session's warehouse folder (see courtside.session).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from courtside.plans import approx, builds, games, learning, marts, quality, ratings, reports, staging
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from courtside.plans import (
+    approx,
+    builds,
+    games,
+    learning,
+    marts,
+    projections,
+    quality,
+    ratings,
+    releases,
+    reports,
+    staging,
+)
 from courtside.session import new_run_dir, warehouse_dir
 from courtside.sources import extracts, tables
 
@@ -323,6 +338,43 @@ def export_mart_csv(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+RUN_DATES = [dt.date(2024, 7, 1), dt.date(2025, 7, 1)]
+RELEASED_BEFORE = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
+COMING_SEASONS = [2021, 2022, 2023, 2024]
+
+
+def yearly_update(spark: SparkSession, root: str) -> DataFrame:
+    """The yearly runs of the landed seasons, in a warehouse folder of their own."""
+    return builds.yearly_update(
+        tables.extract_lines(spark, root),
+        tables.player_box(spark, root),
+        tables.team_box(spark, root),
+        RUN_DATES,
+        new_run_dir(spark, "yearly-update"),
+    )
+
+
+def publish_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Both mart snapshots as files, and the dashboard's front page from these files."""
+    folder = new_run_dir(spark, "dashboard")
+    players = builds.export_mart_csv(_players(spark, root), _teams(spark, root), folder)
+    return releases.front_page(players, builds.scan_mart_csv(spark, f"{folder}/team.csv", "team"))
+
+
+def mart_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Players and teams that the loads since the last release added or changed."""
+    known = F.col("loaded_at") < F.lit(RELEASED_BEFORE).cast("timestamp")
+    raw_players, raw_teams = tables.player_box(spark, root), tables.team_box(spark, root)
+    old_players = marts.player_info(staging.stage_players(raw_players.where(known)))
+    old_teams = marts.team_info(staging.stage_teams(raw_teams.where(known)))
+    players = releases.mart_changes(old_players, _players(spark, root), "player_info", "player_id")
+    return players.unionByName(releases.mart_changes(old_teams, _teams(spark, root), "team_info", "team_id"))
+
+
+def project_player_scoring(spark: SparkSession, root: str) -> DataFrame:
+    return projections.project_player_scoring(_stg_players(spark, root), COMING_SEASONS)
+
+
 # ---- ratings and approximate aggregates ------------------------------------
 
 

@@ -261,16 +261,32 @@ def season_standings(records: DataFrame, teams: DataFrame) -> DataFrame:
 def player_streaks(stg_players: DataFrame, points: float = 20) -> DataFrame:
     """Each player's longest run of consecutive played games with that many points.
 
-    Of equally long runs the first counts. Players without such a game are left
-    out, and so is the feed's placeholder athlete 0, who is not one person.
+    Returns longest_streak with the first and last game of that run, of the
+    earliest one if several are equally long; 0 and nulls for players without
+    any. Games follow each other by date, a missing one first, then by id;
+    missing points break a run. Misses are counted by day first, so that an id
+    with very many games is spread over many tasks.
     """
-    games = stg_players.where(played() & (F.col("player_id") != 0))
-    so_far = Window.partitionBy("player_id").orderBy("game_date", "game_id")
     hit = F.coalesce(F.col("points") >= points, F.lit(False))
-    misses = F.sum((~hit).cast("long")).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    runs = games.select("player_id", "game_date", hit.alias("_hit"), misses.alias("_run")).where("_hit")
-    runs = runs.groupBy("player_id", "_run").agg(
-        F.count("*").alias("streak_games"), F.min("game_date").alias("first_date"), F.max("game_date").alias("last_date")
+    games = stg_players.where(F.col("player_id").isNotNull() & played())
+    games = games.select("player_id", "game_date", "game_id", hit.alias("hit"))
+    days = games.groupBy(F.col("player_id").alias("_player"), F.col("game_date").alias("_day")).agg(
+        F.count_if(~F.col("hit")).alias("misses")
+    )
+    earlier = Window.partitionBy("_player").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("_player", "_day", F.coalesce(F.sum("misses").over(earlier), F.lit(0)).alias("_before"))
+    same_day = (F.col("player_id") == F.col("_player")) & F.col("game_date").eqNullSafe(F.col("_day"))
+    so_far = Window.partitionBy("player_id", "game_date").orderBy("game_id")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = F.col("_before") + F.count_if(~F.col("hit")).over(so_far)
+    game = F.when(F.col("hit"), F.struct("game_date", "game_id"))
+    runs = games.join(days, same_day).withColumn("run", run).groupBy("player_id", "run").agg(
+        F.count_if("hit").alias("streak"), F.min(game).alias("first"), F.max(game).alias("last")
+    )
+    best = F.max_by(F.struct("streak", "first", "last"), F.struct("streak", -F.col("run"))).alias("best")
+    return runs.groupBy("player_id").agg(best).select(
+        "player_id",
+        F.col("best.streak").alias("longest_streak"),
+        F.col("best.first.game_id").alias("first_game_id"),
+        F.col("best.last.game_id").alias("last_game_id"),
     )
-    best = F.max_by(F.struct("streak_games", "first_date", "last_date"), F.struct("streak_games", -F.col("_run")))
-    return runs.groupBy("player_id").agg(best.alias("best")).select("player_id", "best.*")

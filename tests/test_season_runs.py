@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from courtside.plans import builds, games, ratings, staging
+from pyspark.sql import functions as F
+
+from courtside.plans import builds, games, projections, ratings, releases, staging
 from courtside.schemas import PLAYER_RAW_SCHEMA, STG_PLAYER_SCHEMA, TEAM_RAW_SCHEMA
-from courtside.sources import csv_files, extracts, sinks
+from courtside.sources import csv_files, extracts, sinks, tables
 
 
 def raw_players(spark, *rows):
@@ -98,10 +100,33 @@ def test_standings_count_equal_records_by_team(spark):
 
 
 def test_longest_streak_of_high_scoring_games(spark):
-    scores = [25, 21, 3, 20, 22, 30, 19]
-    rows = [(1, i, f"2020-01-{i + 1:02}", points, 2020) for i, points in enumerate(scores)]
-    rows += [(2, 1, "2020-01-01", 4, 2020), (0, 1, "2020-01-01", 40, 2020)]
+    scores = [25, 21, 3, 20, 22, 2, 30, 19]
+    rows = [(1, i, f"2020-01-{i // 2 + 1:02}", points, 2020) for i, points in enumerate(scores)]
+    rows += [rows[3], (2, 1, "2020-01-01", 4, 2020), (0, 9, None, 40, 2020), (0, 8, "2020-01-01", 20, 2020)]
     found = games.player_streaks(staging.stage_players(raw_players(spark, *rows))).collect()
-    assert [(r.player_id, r.streak_games, str(r.first_date), str(r.last_date)) for r in found] == [
-        (1, 3, "2020-01-04", "2020-01-06")
+    assert sorted(map(tuple, found)) == [(0, 2, 9, 8), (1, 2, 0, 1), (2, 0, None, None)]
+
+
+def test_changes_between_two_versions_of_a_mart(spark):
+    kinds = "id long, name string, games_played long, avg_points double, updated_at string"
+    old = spark.createDataFrame([(1, "a", 3, 2.5, "x"), (2, None, 1, None, "x"), (3, "c", 4, 1.0, "x")], kinds)
+    new = spark.createDataFrame([(1, "A", 3, 2.6, "y"), (2, None, 1, None, "y"), (4, "d", 5, 1.0, "y")], kinds)
+    found = releases.mart_changes(old, new, "m", "id").orderBy("id").collect()
+    assert list(map(tuple, found)) == [
+        ("m", 1, "changed", ["avg_points", "name"], 3, 3),
+        ("m", 3, "removed", [], 4, None),
+        ("m", 4, "added", [], None, 5),
     ]
+
+
+def test_projection_beats_repeating_the_last_season(spark, small_root):
+    stg = staging.stage_players(tables.player_box(spark, small_root)).persist()
+    stats = games.player_season_stats(stg).where("avg_points is not null")
+    last = stats.select("player_id", (F.col("season") + 1).alias("season"), F.col("avg_points").alias("last"))
+    found = projections.project_player_scoring(stg, [2021, 2022, 2023]).join(last, ["player_id", "season"], "full")
+    assert found.where("season in (2021, 2022, 2023) and (projected_points is null or last is null)").isEmpty()
+    error = lambda guess: F.sqrt(F.avg((F.col(guess) - F.col("avg_points")) ** 2))
+    row = found.join(stats, ["player_id", "season"]).where("projected_points is not null")
+    model, repeat = row.agg(error("projected_points"), error("last")).first()
+    stg.unpersist()
+    assert model < 0.9 * repeat
