@@ -87,24 +87,21 @@ class ToxicityModel:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_scores": None}
 
-    def segments(self, text: str) -> tuple[list[tuple[int, int, float]], int]:
-        """All maximal scoring segments as (first word, last word, score), and the number of words.
+    def segments(self, words: list[str]) -> tuple[list[tuple[int, int, float]], list[int]]:
+        """All maximal scoring segments as (first sign, last sign, score), and the places of the signs.
 
-        A word scores where it stands first, so that endless repeats of one
-        doubtful word do not add up.
+        The signs are the words with a score; every occurrence counts.
         """
         if self._scores is None:
             self._scores = Scores(self.odds)
-        words = WORDS.findall(text.lower())
         scores = list(map(self._scores.__getitem__, words))
-        firsts = {words[i]: i for i in range(len(words) - 1, -1, -1) if scores[i]}
-        signs = sorted(firsts.values())
-        # Each open segment: first and last word, and the running total before and after it.
+        signs = [place for place, score in enumerate(scores) if score]
+        # Each open segment: first and last sign, and the running total before and after it.
         found: list[tuple[int, int, float, float]] = []
         total, last = 0.0, -1
-        for place in signs:
+        for number, place in enumerate(signs):
             total += BACKGROUND * (place - last - 1)
-            segment = (place, place, total, total + scores[place])
+            segment = (number, number, total, total + scores[place])
             total, last = segment[3], place
             while True:
                 k = len(found) - 1
@@ -115,19 +112,64 @@ class ToxicityModel:
                 segment = (found[k][0], segment[1], found[k][2], segment[3])
                 del found[k:]
             found.append(segment)
-        return [(a, b, after - before) for a, b, before, after in found], len(scores)
+        return [(a, b, after - before) for a, b, before, after in found], signs
 
     def passages(self, text: str) -> tuple[list[tuple[int, int, float]], float]:
-        """Significant segments with their significance, and their sum as the text's evidence.
+        """Significant passages as (first word, last word, significance), and their sum as the text's evidence.
 
         Chance segments of n words exceed a score s with odds of about
         n * exp(-scale * s); the significance is the negative logarithm of that.
+        Inside one passage a word scores once, so that endless repeats of one
+        doubtful word do not add up.
         """
-        segments, words = self.segments(text)
-        rated = [(a, b, self.scale * score - math.log(words)) for a, b, score in segments]
-        rated = [x for x in rated if x[2] > 0]
+        words = WORDS.findall(text.lower())
+        segments, signs = self.segments(words)
+        least = math.log(max(len(words), 1)) / self.scale
+        rated = []
+        for first, last, score in segments:
+            if score > least:
+                parts = self._parts(words, signs, first, last, least)
+                rated += [(signs[a], signs[b], self.scale * (s - least)) for a, b, s in parts if s > least]
         return rated, sum(x[2] for x in rated)
 
+    def _parts(
+        self, words: list[str], signs: list[int], first: int, last: int, drop: float
+    ) -> list[tuple[int, int, float]]:
+        """A segment's passages as (first sign, last sign, score), with repeats inside a passage as harmless words.
+
+        A passage ends at its highest total once the total falls by drop from
+        there, so a second copy further down starts a passage of its own.
+        """
+        found = []
+        gaps = [(first, last)]
+        while gaps:
+            first, last = gaps.pop()
+            while first <= last:
+                end, _ = self._best_end(words, signs, range(first, last + 1), drop)
+                start, score = self._best_end(words, signs, range(end, first - 1, -1), math.inf)
+                found.append((start, end, score))
+                if start > first:
+                    gaps.append((first, start - 1))
+                first = end + 1
+        return sorted(found)
+
+    def _best_end(self, words: list[str], signs: list[int], numbers: range, drop: float) -> tuple[int, float]:
+        """The sign at which a passage over these signs, in this order, has its highest total, and that total."""
+        seen: set[str] = set()
+        total, best, end, before = 0.0, 0.0, numbers[0], signs[numbers[0]]
+        for number in numbers:
+            place = signs[number]
+            word = words[place]
+            total += BACKGROUND * max(abs(place - before) - 1, 0)
+            total += BACKGROUND if word in seen else self._scores[word]
+            seen.add(word)
+            before = place
+            if total > best:
+                best, end = total, number
+            elif drop < math.inf and total <= max(best - drop, 0.0):
+                break
+        return end, best
+
     def calibrate(self, evidence: np.ndarray, labels: np.ndarray) -> None:
         self.share = float(labels.mean()) if len(labels) else 0.0
         if len(set(labels.tolist())) == 2:

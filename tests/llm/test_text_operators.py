@@ -17,7 +17,7 @@ from courtside.llm.license_notices import license_notices
 from courtside.llm.near_duplicates import near_duplicates, without_near_duplicates
 from courtside.llm.quality import fit_quality, score_quality
 from courtside.llm.repeated_text import measure_repeats, without_repeats
-from courtside.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
+from courtside.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, without_toxic
 
 SCHEMA = "doc_id long, text string, source string, text_hash string, score string"
 PATTERN = re.compile(r"[^\x20\x09-\x0D]+")
@@ -183,6 +183,19 @@ def test_classifiers_hold_on_held_out_documents(spark):
         assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_every_dense_toxic_passage_is_found():
+    # Invented words stand for toxic and for harmless ones.
+    signs = [f"bad{letter}" for letter in "abcdefghijkl"]
+    model = ToxicityModel({word: (200, 1) for word in signs} | {"plain": (900, 900)}, (20_000, 20_000))
+    plain, dense = ["plain"] * 40, " ".join(signs)
+    singly = " ".join(" ".join([word, *plain]) for word in signs)
+    found = lambda text: [text.split()[a : b + 1] for a, b, _ in model.passages(text)[0]]
+    assert found(singly) == []
+    assert found(f"{singly} {dense} {singly}") == [signs]
+    assert found(" ".join([dense, *plain, dense, *plain * 9, dense])) == [signs] * 3
+    assert found("bada plain " * 500) == []
+
+
 def test_classifiers_without_labels_or_rows(spark, documents):
     labels = spark.createDataFrame([(1, None, 0), (None, 1, 1)], "doc_id long, quality int, toxic int")
     model = fit_toxicity(documents, labels)
