@@ -42,6 +42,11 @@ def near_duplicates(
     each other in all bands once in 200,000 times), and every link inside a
     cluster is decided on the full sets, in blocks of bounded size.
     """
+    return _grouped(docs, id_col, text_col, width, percent).drop("component")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 75) -> DataFrame:
+    """The columns of near_duplicates, with the group's own name as component; it needs no ids."""
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
@@ -69,28 +74,43 @@ def near_duplicates(
     components = _confirmed_components(members, percent)
     grouped = nodes.select("node", "doc_id").join(components.withColumnRenamed("id", "node"), "node")
     lowest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    grouped = grouped.join(lowest, "component").select("node", "component_id")
-    singles = nodes.join(grouped, "node", "left_anti").select("node", F.col("doc_id").alias("component_id"))
+    grouped = grouped.join(lowest, "component").select("node", "component", "component_id")
+    singles = nodes.join(grouped, "node", "left_anti")
+    singles = singles.select("node", F.col("node").alias("component"), F.col("doc_id").alias("component_id"))
     result = sketches.join(grouped.unionByName(singles), "node", "left").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
         "text_hash",
+        "component",
     )
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-    return scratch.finish(result.select("doc_id", "n_shingles", "component_id", kept, "text_hash"))
+    return scratch.finish(result.select("doc_id", "n_shingles", "component_id", kept, "text_hash", "component"))
 
 
 def without_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options
 ) -> DataFrame:
-    """The rows of docs that near_duplicates keeps, columns unchanged."""
-    found = near_duplicates(docs, id_col, text_col, **options)
-    dropped = found.where("not kept").select(
-        F.col("doc_id").alias("_dropped_id"), F.col("text_hash").alias("_dropped_text")
-    )
-    same = docs[id_col].eqNullSafe(F.col("_dropped_id")) & (F.xxhash64(docs[text_col]) == F.col("_dropped_text"))
-    return docs.join(dropped.distinct(), same, "left_anti")
+    """One row of docs from each group of near-duplicates, columns unchanged.
+
+    It is a row with the group's smallest id, or any row where no row of the
+    group has an id. Rows without shingles belong to no group and all stay.
+    """
+    found = _grouped(docs, id_col, text_col, **options).where("n_shingles > 0")
+    rows = found.groupBy("component", "doc_id", "text_hash").count()
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash", "count")).alias("row")
+    first = rows.groupBy("component").agg(first).select("row.*")
+    names = [F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")]
+    first = first.select(*names, "count").checkpoint()
+    same_row = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_text"))
+    dropped = rows.join(first, same_row, "left_anti").select(*names)
+    same = docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_text"))
+    repeated = first.where("count > 1").select("_id", "_text")
+    if repeated.isEmpty():
+        return docs.join(dropped, same, "left_anti")
+    copies = docs.join(repeated, same, "left_semi").withColumn("_text", F.xxhash64(text_col))
+    single = copies.dropDuplicates([id_col, "_text"]).drop("_text")
+    return docs.join(dropped.unionByName(repeated), same, "left_anti").unionByName(single)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

@@ -71,9 +71,22 @@ def test_near_duplicates_equal_brute_force(documents):
         want[row.doc_id, len(items), component, component == row.doc_id] += 1
     found = near_duplicates(documents).select("doc_id", "n_shingles", "component_id", "kept")
     assert Counter(map(tuple, found.collect())) == want
-    kept = without_near_duplicates(documents)
-    assert kept.columns == documents.columns
-    assert kept.count() == sum(count for key, count in want.items() if key[3])
+
+
+def test_one_row_of_each_group_stays(documents, spark):
+    # Invented rows: repeated ones, and groups in which no row has an id.
+    text = " ".join(f"word{i}" for i in range(80))
+    more = [(None, text, "s0", None, None)] * 3 + [(None, f"{text} end", "s1", None, None)]
+    more += [(900, text.upper() + " other" * 90, "s2", None, None)] * 4
+    docs = documents.unionByName(spark.createDataFrame(more, SCHEMA))
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    rows, left = docs.collect(), [shingles(row.text) for row in kept.collect()]
+    assert left.count(frozenset()) == sum(not shingles(row.text) for row in rows)
+    left = [items for items in left if items]
+    near = lambda one, other: 100 * len(one & other) >= 75 * len(one | other)
+    assert not any(near(one, other) for i, one in enumerate(left) for other in left[:i])
+    assert all(any(near(shingles(row.text), items) for items in left) for row in rows if shingles(row.text))
 
 
 @pytest.mark.parametrize("limit", [1, 2000])
