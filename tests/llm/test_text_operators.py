@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtside.llm import byte_bpe, elias_fano, repeated_text, source_mix, token_files
-from courtside.llm.license_notices import license_notices
+from courtside.llm.license_notices import TEMPLATES, Notices, license_notices
 from courtside.llm.near_duplicates import near_duplicates, without_near_duplicates
 from courtside.llm.quality import fit_quality, score_quality
 from courtside.llm.repeated_text import measure_repeats, without_repeats
@@ -181,6 +181,23 @@ def test_notices_are_found_with_their_place(spark):
     assert [n.license for n in found[4]] == ["MIT"] and found[2] == found[3] == []
 
 
+def test_licences_and_versions_are_told_apart():
+    header = (
+        "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} Public "
+        "License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) "
+        "any later version.\n# You should have received a copy of the GNU {} Public License along with this program."
+    )
+    find = lambda text: [notice["license"] for notice in Notices(TEMPLATES, 0.8).find(text)]
+    assert find(header.format("General", "3", "General")) == ["GPL-3.0"]
+    assert find(header.format("General", "2", "General")) == ["GPL-2.0"]
+    assert find(header.format("Lesser General", "2.1", "Lesser General")) == ["LGPL-2.1"]
+    assert find(header.format("Affero General", "3", "Affero General")) == ["AGPL-3.0"]
+    assert find("Licensed under CC BY 4.0") == ["CC-BY-4.0"]
+    assert find("Licensed under CC BY-NC 4.0.") == ["CC-BY-NC-4.0"]
+    assert find("This work is licensed under the GNU General Public License, version 2.") == ["GPL-2.0"]
+    assert all(name in find(text.replace("*", "")) for name, texts in TEMPLATES.items() for text in texts)
+
+
 def test_classifiers_hold_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
