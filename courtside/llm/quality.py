@@ -15,8 +15,10 @@ from courtside.llm.labelled import Logistic, labelled_texts
 
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
-# Texts beyond this size are left out of the fitting sample, never out of scoring.
+# A dictionary learns from a text of up to this size as a whole, and from evenly
+# spread pieces of a longer one, which have this size together.
 SAMPLE_TEXT_BYTES = 20_000
+PIECES = 5
 
 
 @lru_cache(maxsize=4)
@@ -34,10 +36,13 @@ class QualityModel:
 
     def __init__(self, good: list[bytes], bad: list[bytes]):
         self.good, self.bad = _dictionary(good), _dictionary(bad)
-        labels = np.repeat([1.0, 0.0], [len(good), len(bad)])
-        features = self.features(good + bad)
-        self.calibrated = Logistic(features, labels) if len(set(labels)) == 2 else None
+        self.calibrated: Logistic | None = None
+        self.share = 0.5
+
+    def calibrate(self, features: np.ndarray, labels: np.ndarray) -> None:
         self.share = float(labels.mean()) if len(labels) else 0.5
+        if len(set(labels.tolist())) == 2:
+            self.calibrated = Logistic(features, labels)
 
     def features(self, texts: list[bytes]) -> np.ndarray:
         """Normalised size difference, compression ratio and length, with their products."""
@@ -66,11 +71,45 @@ def _dictionary(samples: list[bytes]) -> bytes:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 2000, **options) -> QualityModel:
-    """Fit on at most per_class good and per_class bad texts (labels.quality 1 and 0)."""
-    sample = labelled_texts(docs, labels, "quality", per_class, **options)
-    rows = sample.where(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES)).orderBy(F.xxhash64("text")).collect()
-    texts = [[row.text.encode() for row in rows if row.label == label] for label in (1, 0)]
-    return QualityModel(*texts)
+    """Fit on at most per_class good and per_class bad texts (labels.quality 1 and 0) of any length.
+
+    The driver gets at most SAMPLE_TEXT_BYTES of each text for the dictionaries;
+    the features are computed from the whole texts, where they lie.
+    """
+    sample = labelled_texts(docs, labels, "quality", per_class, **options).where(F.octet_length("text") > 0)
+    parts = sample.select(F.xxhash64("text").alias("place"), "label", "text")
+    parts = parts.mapInArrow(_pieces, "place long, label int, number int, piece binary").collect()
+    parts.sort(key=lambda row: (row.place, row.number))
+    model = QualityModel(*([bytes(row.piece) for row in parts if row.label == label] for label in (1, 0)))
+    rows = sample.mapInArrow(lambda batches: _measure(batches, model), "label int, features array<double>").collect()
+    rows.sort()
+    model.calibrate(np.array([row.features for row in rows]), np.array([row.label for row in rows], float))
+    return model
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as a whole, or evenly spread pieces of a long one."""
+    names = ["place", "label", "number", "piece"]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+    for batch in batches:
+        rows = []
+        for place, label, text in zip(*(batch.column(name) for name in ("place", "label", "text"))):
+            data, size = text.as_py().encode(), SAMPLE_TEXT_BYTES // PIECES
+            if len(data) <= SAMPLE_TEXT_BYTES:
+                found = [data]
+            else:
+                starts = [(len(data) - size) * number // (PIECES - 1) for number in range(PIECES)]
+                found = [data[start : start + size] for start in starts]
+            rows += [(place.as_py(), label.as_py(), number, piece) for number, piece in enumerate(found)]
+        columns = zip(*rows) if rows else [[]] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds)], names)
+
+
+def _measure(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        features = [model.features([text.as_py().encode()])[0].tolist() for text in batch.column("text")]
+        columns = [batch.column("label"), pa.array(features, pa.list_(pa.float64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["label", "features"])
 
 
 def score_quality(

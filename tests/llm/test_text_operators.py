@@ -226,6 +226,18 @@ def test_every_dense_toxic_passage_is_found():
     assert found("bada plain " * 500) == []
 
 
+def test_quality_learns_from_long_texts(spark):
+    # Invented words; all good texts are long, and so are half of the bad ones.
+    rng = random.Random(8)
+    kinds = [[("".join(rng.choices(letters, k=7))) for _ in range(3000)] for letters in ("abcdefg", "nopqrst")]
+    text = lambda good, size: " ".join(rng.choices(kinds[not good], k=size))
+    rows = [(i, text(i % 2, 4000 if i % 4 else 400), i % 2) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = fit_quality(docs, docs.select("doc_id", "quality"), learn=F.col("doc_id") < 60)
+    scores = score_quality(docs, model).where("doc_id >= 60").collect()
+    assert len(scores) == 20 and all((row.score > 0.5) == row.doc_id % 2 for row in scores)
+
+
 def test_classifiers_without_labels_or_rows(spark, documents):
     labels = spark.createDataFrame([(1, None, 0), (None, 1, 1)], "doc_id long, quality int, toxic int")
     model = fit_toxicity(documents, labels)
