@@ -21,9 +21,14 @@ LOOKUPS = 1 << 21
 
 
 def sign_code(vector: str) -> Column:
-    """The signs of up to 64 components as the bits of a long; null for a null vector or component."""
+    """The signs of up to 64 components as the bits of a long; null for a null vector or component.
+
+    A longer vector is an error, as its first components would be lost.
+    """
     start = F.lit(0).cast("long")
-    return F.aggregate(vector, start, lambda bits, x: F.shiftleft(bits, 1).bitwiseOR((x > 0).cast("long")))
+    code = F.aggregate(vector, start, lambda bits, x: F.shiftleft(bits, 1).bitwiseOR((x > 0).cast("long")))
+    error = F.raise_error(F.lit("sign codes hold at most 64 components")).cast("long")
+    return F.when(F.size(vector) > 64, error).otherwise(code)
 
 
 def nearest_codes(codes: DataFrame, queries: Column, k: int = 10, id_col: str = "id", code_col: str = "code") -> DataFrame:

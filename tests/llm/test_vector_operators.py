@@ -47,3 +47,10 @@ def test_nearest_codes_equal_brute_force(vectors):
             near = sorted((bin((bits ^ other) & 2**64 - 1).count("1"), i) for i, other in rows if i != query)
             want |= {(query, rank, i, distance) for rank, (distance, i) in enumerate(near[:4], 1)}
     assert set(map(tuple, found.collect())) == want
+
+
+def test_sign_codes_refuse_more_than_64_components(spark):
+    vectors = lambda size: spark.createDataFrame([([1.0] * size,)], "v array<double>").select(sign_code("v"))
+    assert vectors(64).first()[0] == -1
+    with pytest.raises(Exception, match="at most 64 components"):
+        vectors(65).collect()
