@@ -11,6 +11,7 @@ from courtside.llm import (
     byte_bpe,
     embedding_duplicates,
     hamming_search,
+    language_model,
     license_notices,
     near_duplicates,
     quality,
@@ -101,3 +102,12 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, with the one that stands for it."""
     found = near_duplicates.near_duplicates(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learnt from all but a tenth of the ids."""
+    docs, held_out = _table(spark, folder, "documents"), _remainder(10) == 0
+    scores = language_model.score_texts(docs, ~held_out)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
