@@ -27,6 +27,10 @@ class Scratch:
 
     def finish(self, result: DataFrame) -> DataFrame:
         kept = result.checkpoint()
+        self.remove()
+        return kept
+
+    def remove(self) -> None:
+        """Remove the folder that this run made."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-        return kept

@@ -98,13 +98,21 @@ def write_token_files(
     end_id follows the ids of every document. Null and empty texts have only the
     end id; rows without an id come first, rows with equal ids in text order.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    order = ["doc_id", F.xxhash64("text")]
-    rows.repartitionByRange(*order).sortWithinPartitions(*order, "text").select(
-        F.spark_partition_id().alias("part"), "doc_id", "text"
-    ).mapInArrow(lambda batches: _shards(batches, tokenizer_path, end_id), SCHEMA).write.option(
-        "compression", "zstd"
-    ).parquet(path)
+    rows = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")
+    )
+    scratch = Scratch(docs.sparkSession, "encoded-texts")
+    encoded = rows.mapInArrow(
+        lambda batches: _encoded(batches, tokenizer_path, end_id), "doc_id long, text_hash long, ids binary"
+    )
+    encoded = scratch.save(encoded, "ids")
+    order = ["doc_id", "text_hash"]
+    encoded = encoded.repartitionByRange(*order).sortWithinPartitions(*order, "ids")
+    shards = encoded.select(F.spark_partition_id().alias("part"), "doc_id", "ids").mapInArrow(
+        lambda batches: _shards(batches, tokenizer_path), SCHEMA
+    )
+    shards.write.option("compression", "zstd").parquet(path)
+    scratch.remove()
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -137,25 +145,34 @@ def token_file_index(docs: DataFrame, tokenizer_path: str, end_id: int, **column
     return scratch.finish(read_token_files(docs.sparkSession, path))
 
 
-def _shards(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[pa.RecordBatch]:
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder = load(tokenizer_path)
     end = np.array([end_id], encoder.kind).tobytes()
+    for batch in batches:
+        row = 0
+        for texts in text_slices(batch.column("text")):
+            ids = pa.array([data + end for data in encoder.encode(texts)], pa.binary())
+            columns = [batch.column(i).slice(row, len(texts)) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*columns, ids], ["doc_id", "text_hash", "ids"])
+            row += len(texts)
+
+
+def _shards(batches: Iterator[pa.RecordBatch], tokenizer_path: str) -> Iterator[pa.RecordBatch]:
+    kind = load(tokenizer_path).kind
     held: list[bytes] = []
     doc_ids: list[int | None] = []
     part = shard = size = 0
     for batch in batches:
         part = batch.column("part")[0].as_py() if batch.num_rows else part
-        ids = iter(batch.column("doc_id").to_pylist())
-        for texts in text_slices(batch.column("text")):
-            for data in encoder.encode(texts):
-                held.append(data + end)
-                doc_ids.append(next(ids))
-                size += len(held[-1])
-                if size >= SHARD_TOKENS * encoder.kind.itemsize:
-                    yield _shard(part, shard, held, doc_ids, encoder.kind)
-                    held, doc_ids, size, shard = [], [], 0, shard + 1
+        for doc_id, data in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
+            held.append(data.as_py())
+            doc_ids.append(doc_id)
+            size += len(held[-1])
+            if size >= SHARD_TOKENS * kind.itemsize:
+                yield _shard(part, shard, held, doc_ids, kind)
+                held, doc_ids, size, shard = [], [], 0, shard + 1
     if held:
-        yield _shard(part, shard, held, doc_ids, encoder.kind)
+        yield _shard(part, shard, held, doc_ids, kind)
 
 
 def _shard(part: int, shard: int, held: list[bytes], doc_ids: list, kind: np.dtype) -> pa.RecordBatch:
