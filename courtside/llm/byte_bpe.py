@@ -7,7 +7,7 @@ import hashlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ SPLIT_PATTERN = (
 )
 SLICE_CHARS = 1 << 19
 # Encoded pre-tokens a worker remembers, each of at most CACHED_CHARS.
-CACHED_PIECES = 200_000
+CACHED_PIECES = 500_000
 CACHED_CHARS = 40
 
 
@@ -168,7 +168,8 @@ class ByteBpe:
         for pieces in split:
             yield b"".join(map(known.__getitem__, pieces))
         if len(known) > CACHED_PIECES:
-            known.clear()
+            for piece in list(islice(known, len(known) // 2)):
+                del known[piece]
         for piece in new:
             if len(piece) > CACHED_CHARS:
                 known.pop(piece, None)
