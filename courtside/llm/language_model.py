@@ -21,7 +21,7 @@ from courtside.llm.arrow_text import mix, pieces
 from courtside.llm.shingles import word_hashes
 from courtside.llm.storage import Scratch
 
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 # Keys that one task adds up at a time, by expectation.
 PART_KEYS = 1_000_000
 # Counts above this are reliable and keep their full weight.
