@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from courtside.llm.arrow_text import POWERS, byte_codes, mix, pieces
 from courtside.llm.storage import Scratch
 
-TRIGGER_BYTES = 128
+# Bytes of a trigger's window as a share of the wanted length.
+TRIGGER_SHARE = 0.32
 CODES = byte_codes(21)
 PHRASES = "trigger long, content long, text_hash long, first long, last long, copies long"
 SPANS = "text_hash long, start long, stop long"
@@ -105,24 +106,25 @@ def _with_spans(docs: DataFrame, spans: DataFrame, text_col: str) -> DataFrame:
 def _parse(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Phrases of each text: runs of strings of the given length with a common trigger.
 
-    The trigger of a string is the leftmost of its TRIGGER_BYTES windows with
-    the lowest rolling hash, so it depends on nothing outside the string:
+    The trigger of a string is the leftmost of its windows with the lowest
+    rolling hash, so it depends on nothing outside the string:
     equal strings have equal triggers, at the same distance, and no string is
     cut in two. Every phrase gets the hash of its trigger and of its content.
     A phrase that recurs within its text is given once, with its number of
     copies; the others go out as ready byte ranges, without a trigger.
     """
+    window = int(TRIGGER_SHARE * length)
     for batch in batches:
         hashes = batch.column("text_hash").to_numpy()
         for row, data, bounds in pieces(batch.column("text")):
             up, down = POWERS.upto(len(data) + 1)
             sums = np.zeros(len(data) + 1, np.uint64)
             np.cumsum(CODES[data] * up[: len(data)], out=sums[1:])
-            windows = len(data) - TRIGGER_BYTES + 1
-            rolled = mix((sums[TRIGGER_BYTES:] - sums[:windows]) * down[:windows])
+            windows = len(data) - window + 1
+            rolled = mix((sums[window:] - sums[:windows]) * down[:windows])
             bits = np.uint64(max(len(data).bit_length(), 1))
             lowest = (rolled >> bits << bits) | np.arange(windows, dtype=np.uint64)
-            reach, wanted = 1, length - TRIGGER_BYTES + 1
+            reach, wanted = 1, length - window + 1
             while reach < wanted:
                 step = min(reach, wanted - reach)
                 lowest = np.minimum(lowest[:-step], lowest[step:])
