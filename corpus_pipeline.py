@@ -18,6 +18,10 @@ from courtside.llm.toxicity import fit_toxicity, without_toxic
 from courtside.session import new_run_dir
 
 
+# Fifty words take more bytes than this in all but the tersest prose.
+PASSAGE_BYTES = 240
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the folder's labels, does not reject."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
@@ -30,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the long passages that occur more than once."""
-    return without_repeats(docs)
+    """All documents, without the passages of about fifty words or more that occur more than once."""
+    return without_repeats(docs, length=PASSAGE_BYTES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
