@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.storage import Scratch
+from courtside.sources.scratch import Scratch
 
 SHARD_TURNS = 100_000
 DIGEST = 16

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components, star_links
-from courtside.llm.storage import Scratch
+from courtside.sources.scratch import Scratch
 
 BLOCKS = 4
 # Vectors that a cell of a block should hold; the number of cells follows the table's size.

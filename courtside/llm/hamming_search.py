@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.llm.storage import Scratch
+from courtside.sources.scratch import Scratch
 
 SEGMENTS = 4
 SEGMENT_BITS = 16

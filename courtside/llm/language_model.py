@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.arrow_text import mix, pieces
 from courtside.llm.shingles import word_hashes
-from courtside.llm.storage import Scratch
+from courtside.sources.scratch import Scratch
 
 BLOCK_TOKENS = 1_000_000
 # Keys that one task adds up at a time, by expectation.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from courtside.llm.components import connected_components
 from courtside.llm.minhash import band_keys, signature
 from courtside.llm.shingles import shingle_sets
-from courtside.llm.storage import Scratch
+from courtside.sources.scratch import Scratch
 
 # Documents compared with each other in one task, by expectation.
 CHUNK = 384

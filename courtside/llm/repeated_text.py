@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.arrow_text import POWERS, byte_codes, mix, pieces
-from courtside.llm.storage import Scratch
+from courtside.sources.scratch import Scratch
 
 # Bytes of a trigger's window as a share of the wanted length.
 TRIGGER_SHARE = 0.32

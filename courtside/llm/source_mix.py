@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.llm.storage import Scratch
+from courtside.sources.scratch import Scratch
 
 # Rows of one lot, by expectation; a lot is the most that one task sorts together.
 LOT_ROWS = 1000

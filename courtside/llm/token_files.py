@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm import elias_fano
 from courtside.llm.byte_bpe import text_slices
-from courtside.llm.storage import Scratch
+from courtside.sources.scratch import Scratch
 
 SHARD_TOKENS = 4 << 20
 SCHEMA = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courtside.llm.conversation_trie import ending_conversations, prefix_trie, turn_sequences
 from courtside.llm.language_model import PRIOR, RELIABLE, Model, score_texts
 from courtside.llm.periodic_runs import find_runs, periodic_runs
-from courtside.llm.storage import Scratch
+from courtside.sources.scratch import Scratch
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
