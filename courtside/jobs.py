@@ -17,7 +17,10 @@ from courtside.plans import (
     approx,
     builds,
     games,
+    history,
+    impact,
     learning,
+    mart_updates,
     marts,
     projections,
     quality,
@@ -371,6 +374,29 @@ def mart_changes(spark: SparkSession, root: str) -> DataFrame:
     return players.unionByName(releases.mart_changes(old_teams, _teams(spark, root), "team_info", "team_id"))
 
 
+UPDATED_SINCE = 2021
+
+
+def update_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Both marts, started before 2021 and brought up to date with each later year's loads."""
+    return mart_updates.update_marts(
+        tables.player_box(spark, root), tables.team_box(spark, root), UPDATED_SINCE, new_run_dir(spark, "mart-updates")
+    )
+
+
+def staging_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of both staged tables, written as history tables."""
+    written = history.write_history(
+        tables.player_box(spark, root), tables.team_box(spark, root), new_run_dir(spark, "staging-history")
+    )
+    return history.staging_history(*written)
+
+
+def player_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How much each player moves the score while on court."""
+    return impact.player_impact(_stg_players(spark, root), games.game_results(_stg_teams(spark, root)))
+
+
 def project_player_scoring(spark: SparkSession, root: str) -> DataFrame:
     return projections.project_player_scoring(_stg_players(spark, root), COMING_SEASONS)
 

@@ -17,7 +17,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.expressions import pct_or_null, pct_or_zero, rounded_mean
+from courtside.functions.expressions import (
+    exact_round_mean_of_tenths,
+    pct_or_null,
+    pct_or_zero,
+    tenths,
+)
 from courtside.schemas import PLAYER_AVERAGED
 
 PLAYER_ATTRIBUTES = [
@@ -103,80 +108,81 @@ def updated_at(as_of: dt.datetime | None) -> Column:
     return F.lit(as_of).cast("timestamp")
 
 
-def player_career_aggregates(stg: DataFrame) -> list[Column]:
-    """Played-game statistics of one player: games, averages, shooting, totals."""
-    def when_played(c: str) -> Column:
-        return F.when(played(), F.col(c))
-
-    aggs = [F.count(when_played("game_id")).alias("games_played")]
-    aggs += [rounded_mean(when_played(c)).alias(f"avg_{c}") for c in PLAYER_AVERAGED]
+def player_sums() -> dict[str, Column]:
+    """Values of a staged player row that add up to the career figures; null adds nothing."""
+    sums = {"games_played": F.when(F.col("game_id").isNotNull(), 1)}
+    for c in PLAYER_AVERAGED:
+        sums |= {f"_tenths_{c}": tenths(c), f"_n_{c}": F.when(F.col(c).isNotNull(), 1), f"_sum_{c}": F.col(c)}
     for _, made, attempted in SHOOTING:
-        aggs.append(F.sum(when_played(made)).alias(f"_sum_{made}"))
-        aggs.append(F.sum(when_played(attempted)).alias(f"_sum_{attempted}"))
-    aggs += [F.sum(when_played(c)).alias(f"total_{c}") for c in PLAYER_AVERAGED]
-    return aggs
+        sums |= {f"_sum_{made}": F.col(made), f"_n_{made}": F.when(F.col(made).isNotNull(), 1)}
+        sums |= {f"_sum_{attempted}": F.col(attempted)}
+    return {name: F.when(played(), value) for name, value in sums.items()}
 
 
-def player_info(stg: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Player career mart: one row per player id with at least one played game.
+def player_tops() -> dict[str, Column]:
+    """Values of a staged player row of which the highest counts: the newest game's attributes."""
+    return {"_latest": F.struct("game_date", "game_id", *PLAYER_ATTRIBUTES)}
 
-    Latest name, position, image and team come from the newest staged row,
-    did-not-play rows included. Over played rows: distinct games, averages
-    of points, rebounds, assists, steals, blocks and minutes, shooting
-    percentages as ratios of sums (null without attempts), and totals.
-    """
-    grouped = (
-        stg.where(F.col("player_id").isNotNull())
-        .groupBy("player_id")
-        .agg(
-            newest_of(PLAYER_ATTRIBUTES).alias("_latest"),
-            *player_career_aggregates(stg),
-        )
-        .where(F.col("games_played") > 0)
-    )
-    return grouped.select(
+
+def team_sums() -> dict[str, Column]:
+    """Values of a staged team row that add up to the record; null adds nothing."""
+    win, home, away = F.col("is_winner"), F.col("home_away") == "home", F.col("home_away") == "away"
+    counted = {
+        "games_played": F.col("game_id").isNotNull(),
+        "wins": win,
+        "losses": ~win,
+        "home_games": home,
+        "away_games": away,
+        "_home_wins": home & win,
+        "_away_wins": away & win,
+    }
+    sums = {name: F.when(condition, 1) for name, condition in counted.items()}
+    for name, c in TEAM_AVERAGES:
+        sums |= {f"_tenths_{name}": tenths(c), f"_n_{name}": F.when(F.col(c).isNotNull(), 1)}
+    return sums
+
+
+def team_tops() -> dict[str, Column]:
+    """Values of a staged team row of which the highest counts; the lowest score is held negated."""
+    return {
+        "_latest": F.struct("game_date", "game_id", *[c for c, _ in TEAM_ATTRIBUTES]),
+        "highest_points_scored": F.col("team_score"),
+        "_lowest": -F.col("team_score"),
+        "largest_lead": F.col("largest_lead"),
+    }
+
+
+def totals(stg: DataFrame, key: str, sums: dict[str, Column], tops: dict[str, Column]) -> DataFrame:
+    """Sums and highest values of the staged rows of every id; rows without an id are left out."""
+    added = [F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in sums.items()]
+    highest = [F.max(value).alias(name) for name, value in tops.items()]
+    return stg.where(F.col(key).isNotNull()).groupBy(key).agg(*added, *highest)
+
+
+def _mean(name: str) -> Column:
+    return exact_round_mean_of_tenths(f"_tenths_{name}", f"_n_{name}").cast("double")
+
+
+def player_figures(sums: DataFrame, stamp: Column) -> DataFrame:
+    """Mart rows from the totals of players who played."""
+
+    def total(c: str) -> Column:
+        return F.when(F.col(f"_n_{c}") > 0, F.col(f"_sum_{c}"))
+
+    return sums.where(F.col("games_played") > 0).select(
         "player_id",
         *[F.col(f"_latest.{c}").alias(c) for c in PLAYER_ATTRIBUTES],
         "games_played",
-        *[F.col(f"avg_{c}") for c in PLAYER_AVERAGED],
-        *[
-            pct_or_null(F.col(f"_sum_{made}"), F.col(f"_sum_{attempted}")).alias(name)
-            for name, made, attempted in SHOOTING
-        ],
-        *[F.col(f"total_{c}") for c in PLAYER_AVERAGED],
-        updated_at(as_of).alias("updated_at"),
+        *[_mean(c).alias(f"avg_{c}") for c in PLAYER_AVERAGED],
+        *[pct_or_null(total(made), F.col(f"_sum_{attempted}")).alias(name) for name, made, attempted in SHOOTING],
+        *[total(c).alias(f"total_{c}") for c in PLAYER_AVERAGED],
+        stamp.alias("updated_at"),
     )
 
 
-def team_info(stg: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Team record mart: one row per team id over all seasons and season types.
-
-    Branding comes from the newest staged row. A missing winner flag makes a
-    game count but neither as a win nor a loss; only exact 'home' and 'away'
-    count as home or away games. Win percentages are 0 without games.
-    """
-    win = F.col("is_winner")
-    home = F.col("home_away") == F.lit("home")
-    away = F.col("home_away") == F.lit("away")
-    grouped = (
-        stg.where(F.col("team_id").isNotNull())
-        .groupBy("team_id")
-        .agg(
-            newest_of([c for c, _ in TEAM_ATTRIBUTES]).alias("_latest"),
-            F.count("game_id").alias("games_played"),
-            F.count(F.when(win, 1)).alias("wins"),
-            F.count(F.when(~win, 1)).alias("losses"),
-            F.count(F.when(home, 1)).alias("home_games"),
-            F.count(F.when(away, 1)).alias("away_games"),
-            F.count(F.when(home & win, 1)).alias("_home_wins"),
-            F.count(F.when(away & win, 1)).alias("_away_wins"),
-            *[rounded_mean(src).alias(name) for name, src in TEAM_AVERAGES],
-            F.max("team_score").alias("highest_points_scored"),
-            F.min("team_score").alias("lowest_points_scored"),
-            F.max("largest_lead").alias("largest_lead"),
-        )
-    )
-    return grouped.select(
+def team_figures(sums: DataFrame, stamp: Column) -> DataFrame:
+    """Mart rows from the totals of teams."""
+    return sums.select(
         "team_id",
         *[F.col(f"_latest.{c}").alias(out) for c, out in TEAM_ATTRIBUTES],
         "games_played",
@@ -187,14 +193,35 @@ def team_info(stg: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
         pct_or_zero("wins", "games_played").alias("win_percentage"),
         pct_or_zero("_home_wins", "home_games").alias("home_win_percentage"),
         pct_or_zero("_away_wins", "away_games").alias("away_win_percentage"),
-        *[F.col(name) for name, _ in TEAM_AVERAGES],
+        *[_mean(name).alias(name) for name, _ in TEAM_AVERAGES],
         "highest_points_scored",
-        "lowest_points_scored",
+        (-F.col("_lowest")).alias("lowest_points_scored"),
         "largest_lead",
-        updated_at(as_of).alias("updated_at"),
+        stamp.alias("updated_at"),
     )
 
 
+def player_info(stg: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Player career mart: one row per player id with at least one played game.
+
+    Latest name, position, image and team come from the newest staged row,
+    did-not-play rows included. Over played rows: distinct games, averages
+    of points, rebounds, assists, steals, blocks and minutes, shooting
+    percentages as ratios of sums (null without attempts), and totals.
+    """
+    return player_figures(totals(stg, "player_id", player_sums(), player_tops()), updated_at(as_of))
+
+
+def team_info(stg: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Team record mart: one row per team id over all seasons and season types.
+
+    Branding comes from the newest staged row. A missing winner flag makes a
+    game count but neither as a win nor a loss; only exact 'home' and 'away'
+    count as home or away games. Win percentages are 0 without games.
+    """
+    return team_figures(totals(stg, "team_id", team_sums(), team_tops()), updated_at(as_of))
+
+
 def player_directory(stg: DataFrame) -> DataFrame:
     """Latest attributes of every player id, including those who never played."""
     grouped = (
