@@ -42,12 +42,13 @@ def ingest_extract_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            extracts.parse_player_extracts(batch).write.mode("overwrite").parquet(
-                _batch_dir(output_root, PLAYER_ROWS, batch_id)
-            )
-            extracts.parse_team_extracts(batch).write.mode("overwrite").parquet(
-                _batch_dir(output_root, TEAM_ROWS, batch_id)
-            )
+            for kind, schema, part in (
+                (extracts.PLAYER_KIND, extracts.PLAYER_EXTRACT_SCHEMA, PLAYER_ROWS),
+                (extracts.TEAM_KIND, extracts.TEAM_EXTRACT_SCHEMA, TEAM_ROWS),
+            ):
+                tokens = extracts.tokenized(extracts.select_files(batch, kind))
+                rows = extracts.typed_rows(tokens, extracts.with_new_columns(tokens, schema))
+                rows.write.mode("overwrite").parquet(_batch_dir(output_root, part, batch_id))
             extracts.tokenized(batch).where(~F.col("field_count_ok")).select(
                 "file_name", "line_no", "line"
             ).write.mode("overwrite").parquet(_batch_dir(output_root, QUARANTINE, batch_id))
@@ -67,5 +68,8 @@ def ingest_extract_stream(
 
 
 def ingested_rows(spark: SparkSession, output_root: str, part: str = PLAYER_ROWS) -> DataFrame:
-    """All rows the stream has appended to one output, without the batch column."""
-    return spark.read.parquet(f"{output_root}/{part}").drop("batch")
+    """All rows the stream has appended to one output, without the batch column.
+
+    A column that some extracts lack is null in their rows.
+    """
+    return spark.read.option("mergeSchema", "true").parquet(f"{output_root}/{part}").drop("batch")

@@ -149,3 +149,19 @@ def test_load_extracts_appends_parsed_rows(spark):
     appended = sinks.read_appended(spark, f"{raw_root}/team_box")
     assert appended.count() == 2 and appended.where(F.col("loaded_at").isNull()).count() == 0
     assert sinks.read_appended(spark, f"{raw_root}/quarantine").count() == 1
+
+
+def test_new_columns_are_kept_whatever_they_hold(spark):
+    # Made-up landed files: arena is a number in one season and a name in the next.
+    def landed(season: int, kind: str, arena: str) -> dict:
+        header, first = TEAM_FILE[:2]
+        return {f"landing/x/{kind}_db_year_{season}.csv": [f'{header},"arena"', f"{first},{arena}"]}
+
+    numbers, words = landed(2024, "team", "12"), landed(2025, "team", '"Old Hall"')
+    lines = lines_df(spark, numbers | words | landed(2025, "coach", "3"))
+    raw_root = tempfile.mkdtemp(prefix="raw-")
+    assert [x["arena"] for x in builds.load_extracts(lines, "team", 2024, raw_root).collect()] == [12.0]
+    summary = builds.ingest_season(lines, 2025, raw_root).collect()
+    assert [(x["file_name"], x["target_table"]) for x in summary] == [("landing/x/team_db_year_2025.csv", "team_box")]
+    assert sorted(x["arena"] for x in sinks.read_appended(spark, f"{raw_root}/team_box").collect()) == ["12", "Old Hall"]
+    assert sinks.read_appended(spark, f"{raw_root}/quarantine").count() == 0
