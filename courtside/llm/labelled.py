@@ -29,7 +29,8 @@ def labelled_texts(
     order = F.xxhash64("_id", F.lit(5))
     parts = [known.where(F.col("label") == value).orderBy(order, "_id").limit(per_class) for value in (0, 1)]
     sample = F.broadcast(parts[0].unionByName(parts[1]))
-    return docs.join(sample, docs[id_col] == F.col("_id")).select(docs[text_col].alias("text"), "label")
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("text"))
+    return texts.join(sample, F.col("_doc") == F.col("_id")).select("text", "label")
 
 
 class Logistic:

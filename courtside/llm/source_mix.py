@@ -55,11 +55,11 @@ def source_targets(
 
 
 def mix_sources(
-    docs: DataFrame, size: Column, seed: int = 7, source_col: str = "source", **shares
+    docs: DataFrame, size: Column, seed: int = 7, source_col: str = "source", mix_col: str = "mix", **shares
 ) -> DataFrame:
-    """How often a mix takes every row of docs: docs with a column mix added.
+    """How often a mix takes every row of docs: docs with a column mix_col added.
 
-    mix is a struct of size, source_size, target and times. A source is taken
+    That is a struct of size, source_size, target and times. A source is taken
     as often as its target holds it whole. For the rest of the target, its rows
     are dealt into lots of a seeded random order. All rows of the first lots are
     taken once more, and of the last lot those that still fit, so a source of
@@ -95,7 +95,7 @@ def mix_sources(
             F.col("_source.source_size").alias("source_size"),
             F.col("_source.target").alias("target"),
             times.alias("times"),
-        ).alias("mix"),
+        ).alias(mix_col),
     )
 
 
@@ -140,6 +140,6 @@ def _lots(rows: DataFrame, sources: DataFrame) -> DataFrame:
 
 def mixed_rows(docs: DataFrame, size: Column, **options) -> DataFrame:
     """The mix itself: every row of docs as often as mix_sources takes it, columns unchanged."""
-    mixed = mix_sources(docs, size, **options).where("mix.times > 0")
-    copies = F.explode(F.sequence(F.lit(1), F.col("mix.times"))).alias("_copy")
+    mixed = mix_sources(docs, size, mix_col="_mix", **options).where("_mix.times > 0")
+    copies = F.explode(F.sequence(F.lit(1), F.col("_mix.times"))).alias("_copy")
     return mixed.select(*[mixed[name] for name in docs.columns], copies).drop("_copy")

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.labelled import Logistic, labelled_texts
@@ -20,6 +20,8 @@ BACKGROUND = -0.5
 # A word unseen in training takes the score of its beginning.
 STEMS = (5, 4)
 MEMORY = 150_000
+# Weight of the prior against all counts, and deviations from it that make a sign.
+SHARE, MIN_Z = 0.05, 2.8
 PASSAGES = "array<struct<start:int,stop:int,score:double>>"
 
 
@@ -51,7 +53,7 @@ class ToxicityModel:
     deviations or more keep a score.
     """
 
-    def __init__(self, counts: dict[str, tuple[int, int]], totals: tuple[int, int], share: float = 0.05, min_z: float = 2.8):
+    def __init__(self, counts: dict[str, tuple[int, int]], totals: tuple[int, int], share: float = SHARE, min_z: float = MIN_Z):
         every = max(sum(totals), 1)
         prior = share * every
         self.odds: dict[str, float] = {}
@@ -96,23 +98,26 @@ class ToxicityModel:
             self._scores = Scores(self.odds)
         scores = list(map(self._scores.__getitem__, words))
         signs = [place for place, score in enumerate(scores) if score]
-        # Each open segment: first and last sign, and the running total before and after it.
-        found: list[tuple[int, int, float, float]] = []
+        # Each segment: first and last sign, the running total before and after it, and
+        # the place of the nearest earlier one that starts lower, which keeps the search linear.
+        found: list[tuple[int, int, float, float, int]] = []
         total, last = 0.0, -1
         for number, place in enumerate(signs):
             total += BACKGROUND * (place - last - 1)
             segment = (number, number, total, total + scores[place])
             total, last = segment[3], place
+            k = len(found) - 1
             while True:
-                k = len(found) - 1
                 while k >= 0 and found[k][2] >= segment[2]:
-                    k -= 1
+                    k = found[k][4]
                 if k < 0 or found[k][3] >= segment[3]:
                     break
-                segment = (found[k][0], segment[1], found[k][2], segment[3])
+                start, _, before, _, earlier = found[k]
+                segment = (start, segment[1], before, segment[3])
                 del found[k:]
-            found.append(segment)
-        return [(a, b, after - before) for a, b, before, after in found], signs
+                k = earlier
+            found.append((*segment, k))
+        return [(a, b, after - before) for a, b, before, after, _ in found], signs
 
     def passages(self, text: str) -> tuple[list[tuple[int, int, float]], float]:
         """Significant passages as (first word, last word, significance), and their sum as the text's evidence.
@@ -181,21 +186,32 @@ class ToxicityModel:
         return self.calibrated(np.log1p(evidence)[:, None])
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, per_class: int = 10_000, max_terms: int = 20_000, **options
-) -> ToxicityModel:
+def _leaning(totals: tuple[int, int]) -> Column:
+    """Whether counts of a term make it a sign of toxic text, as ToxicityModel decides."""
+    prior = SHARE * max(sum(totals), 1)
+    alpha = SHARE * (F.col("toxic") + F.col("clean"))
+    counts = [F.col(name) + alpha for name in ("toxic", "clean")]
+    toxic, clean = (count / (F.lit(total + prior) - count) for count, total in zip(counts, totals))
+    odds = F.log(toxic / clean)
+    return (odds > 1) & (odds / F.sqrt(1 / counts[0] + 1 / counts[1]) >= MIN_Z * (1 - 1e-9))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 10_000, **options) -> ToxicityModel:
     """Fit on at most per_class toxic and per_class clean texts (labels.toxic 1 and 0).
 
-    Texts are counted and scored where they lie. The driver gets the counts of
-    at most max_terms terms, those most frequent in toxic text, and one number
-    per text of the sample.
+    Texts are counted and scored where they lie. The driver gets the counts of the
+    terms that lean to toxic text, however rare, and one number per text of the
+    sample.
     """
     sample = labelled_texts(docs, labels, "toxic", per_class, **options)
     counted = sample.mapInArrow(_count, "term string, toxic long, clean long")
     counted = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    counted = counted.where("toxic > 1").orderBy(F.desc("toxic"), "term").limit(max_terms + 1)
-    counts = {row.term: (row.toxic, row.clean) for row in counted.collect()}
-    model = ToxicityModel(counts, counts.pop("", (0, 0)))
+    counted = counted.where("toxic > 1 or term = ''").persist()
+    totals = counted.where("term = ''").select("toxic", "clean").first()
+    totals = tuple(totals) if totals else (0, 0)
+    signs = counted.where((F.col("term") != "") & _leaning(totals)).collect()
+    counted.unpersist()
+    model = ToxicityModel({row.term: (row.toxic, row.clean) for row in signs}, totals)
     rated = sample.mapInArrow(lambda batches: _rate(batches, model), "label int, evidence double").collect()
     model.calibrate(np.array([x.evidence for x in rated]), np.array([x.label for x in rated], float))
     return model

@@ -252,3 +252,34 @@ def test_empty_tables(spark):
     assert byte_bpe.round_trip(empty, path).isEmpty() and license_notices(empty).isEmpty()
     assert source_mix.mix_sources(empty, source_mix.word_count("text")).isEmpty()
     assert token_files.token_file_index(empty, vocabulary("word_bpe_49k.json"), 2).isEmpty()
+
+
+def test_segments_equal_brute_force_and_take_linear_time():
+    rng = random.Random(4)
+    model = ToxicityModel({}, (0, 0))
+    model.odds = {f"w{letter}": 0.25 + 0.5 * i for i, letter in enumerate("abcdef")}
+    for _ in range(200):
+        words = [rng.choice([*model.odds, *["plain"] * rng.randint(1, 9)]) for _ in range(rng.randint(1, 40))]
+        scores = [model.odds.get(word, -0.5) for word in words]
+
+        def best(first: int, last: int) -> list[tuple[int, int]]:
+            """The highest segment, then those of what lies left and right of it."""
+            spans = [(sum(scores[a : b + 1]), a - b, -a, b) for a in range(first, last) for b in range(a, last)]
+            top = max(((round(s, 9), n, a, b) for s, n, a, b in spans), default=(0,))
+            if top[0] <= 0:
+                return []
+            start, stop = -top[2], top[3]
+            return [*best(first, start), (start, stop), *best(stop + 1, last)]
+
+        found, signs = model.segments(words)
+        assert [(signs[a], signs[b]) for a, b, _ in found] == best(0, len(words))
+    found, _ = model.segments(["wa", "plain", "plain"] * 300_000)
+    assert len(found) == 300_000
+
+
+def test_clashing_columns_do_no_harm(spark, small_root):
+    docs = spark.read.parquet(f"{small_root}/documents.parquet").limit(300)
+    docs = docs.withColumns({name: F.lit("x") for name in ("label", "mix", "times", "score", "toxic")})
+    labels = spark.read.parquet(f"{small_root}/labels.parquet")
+    assert without_toxic(docs, fit_toxicity(docs, labels)).columns == docs.columns
+    assert source_mix.mixed_rows(docs, source_mix.word_count("text")).columns == docs.columns
