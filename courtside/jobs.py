@@ -22,6 +22,7 @@ from courtside.plans import (
     learning,
     mart_updates,
     marts,
+    phases,
     projections,
     quality,
     ratings,
@@ -397,6 +398,11 @@ def player_impact(spark: SparkSession, root: str) -> DataFrame:
     return impact.player_impact(_stg_players(spark, root), games.game_results(_stg_teams(spark, root)))
 
 
+def form_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """When each player's scoring level changed."""
+    return phases.form_breaks(_stg_players(spark, root))
+
+
 def project_player_scoring(spark: SparkSession, root: str) -> DataFrame:
     return projections.project_player_scoring(_stg_players(spark, root), COMING_SEASONS)
 
