@@ -74,10 +74,12 @@ def measure_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return scratch.finish(measured)
 
 
-def without_repeats(docs: DataFrame, text_col: str = "text", length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, text_col: str = "text", length: int = 400, words: int = 0) -> DataFrame:
     """docs with every repeated string cut from the text, all rows and columns kept.
 
-    A character that is cut in part goes as a whole.
+    Repeated stretches of fewer than words words stay. A character that is cut in
+    part goes as a whole. Null texts stay null; of repeated rows each loses the text
+    it shares with the others; an empty table gives an empty one.
     """
     scratch = Scratch(docs.sparkSession, "repeated-text")
     spans = scratch.finish(repeated_spans(docs, scratch, text_col, length))
@@ -87,10 +89,10 @@ def without_repeats(docs: DataFrame, text_col: str = "text", length: int = 400)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(position)
-            changed = [
-                b"".join(_kept(data, runs)).decode("utf-8", "ignore") if runs else text
-                for text, data, runs in _runs(texts, batch.column(batch.num_columns - 1))
-            ]
+            changed = []
+            for text, data, runs in _runs(texts, batch.column(batch.num_columns - 1)):
+                runs = [(start, stop) for start, stop in runs if len(data[start:stop].split()) >= words]
+                changed.append(b"".join(_kept(data, runs)).decode("utf-8", "ignore") if runs else text)
             columns = [*batch.columns[:-1]]
             columns[position] = pa.array(changed, texts.type)
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])

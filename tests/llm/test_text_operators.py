@@ -283,3 +283,14 @@ def test_clashing_columns_do_no_harm(spark, small_root):
     labels = spark.read.parquet(f"{small_root}/labels.parquet")
     assert without_toxic(docs, fit_toxicity(docs, labels)).columns == docs.columns
     assert source_mix.mixed_rows(docs, source_mix.word_count("text")).columns == docs.columns
+
+
+def test_short_repeated_stretches_stay(spark):
+    # Invented words: both passages occur twice, but only one has thirty words.
+    long, short = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("passage", 30), ("somewhatlongerword", 12)))
+    texts = [f"first {long} then {short} end", f"second {short} and {long} stop", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {x.doc_id: x.text for x in without_repeats(docs, length=120, words=20).collect()}
+    assert all(short in kept[i] and "passage9" not in kept[i] for i in (0, 1))
+    assert kept[2] is None and kept[3] == ""
+    assert without_repeats(docs.limit(0)).count() == 0
