@@ -18,8 +18,8 @@ from courtside.llm.toxicity import fit_toxicity, without_toxic
 from courtside.session import new_run_dir
 
 
-# Fifty words take more bytes than this in all but the tersest prose.
-PASSAGE_BYTES = 240
+# Passages of fifty words or more are cut; they take more bytes than this in all but the tersest prose.
+PASSAGE_WORDS, PASSAGE_BYTES = 50, 240
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the passages of about fifty words or more that occur more than once."""
-    return without_repeats(docs, length=PASSAGE_BYTES)
+    """All documents, without the passages of fifty words or more that occur more than once."""
+    return without_repeats(docs, length=PASSAGE_BYTES, words=PASSAGE_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
