@@ -14,14 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.plans import (
+    all_rounders,
     approx,
     builds,
+    efficiency,
     games,
     history,
     impact,
     learning,
+    lineups,
     mart_updates,
     marts,
+    namesakes,
     phases,
     projections,
     quality,
@@ -403,6 +407,28 @@ def form_breaks(spark: SparkSession, root: str) -> DataFrame:
     return phases.form_breaks(_stg_players(spark, root))
 
 
+def frequent_lineups(spark: SparkSession, root: str) -> DataFrame:
+    """The core of each team per season: who played together in most of its games."""
+    return lineups.frequent_lineups(_stg_players(spark, root))
+
+
+def all_round_players(spark: SparkSession, root: str) -> DataFrame:
+    """Players whom nobody beats in all five main averages together."""
+    return all_rounders.all_round_players(_players(spark, root))
+
+
+def match_player_names(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of ids that may be one person: nearly the same name, but never the same game."""
+    stg = _stg_players(spark, root)
+    return namesakes.match_player_names(stg, marts.player_directory(stg))
+
+
+def team_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """How well each team attacked and defended per possession in every season."""
+    stg = _stg_teams(spark, root)
+    return efficiency.team_efficiency(games.game_results(stg), stg)
+
+
 def project_player_scoring(spark: SparkSession, root: str) -> DataFrame:
     return projections.project_player_scoring(_stg_players(spark, root), COMING_SEASONS)
 

@@ -475,3 +475,45 @@ SELECT page_row - 10 AS page_row, {_ROSTER}, team_name FROM (
     {_ROSTER}, team_name
   FROM players) t
 WHERE page_row BETWEEN 11 AND 20"""
+
+TEAM_EFFICIENCY = f"""
+WITH r AS ({_GAME_RESULTS}), s AS ({STAGED_TEAMS}),
+sides AS (
+  SELECT o.*, r.season AS game_season, x.team_score AS x_score, x.defensive_rebounds AS x_rebounds,
+    o.field_goals_attempted + 0.44 * o.free_throws_attempted - o.offensive_rebounds + o.turnovers AS poss,
+    x.field_goals_attempted + 0.44 * x.free_throws_attempted - x.offensive_rebounds + x.turnovers AS x_poss
+  FROM r JOIN s o ON o.game_id = r.game_id JOIN s x ON x.game_id = r.game_id AND x.team_id <> o.team_id
+  WHERE o.team_score + o.field_goals_made + o.three_point_field_goals_made + o.free_throws_made
+      + o.defensive_rebounds + x.team_score + x.field_goals_made + x.three_point_field_goals_made
+      + x.free_throws_made + x.defensive_rebounds IS NOT NULL)
+SELECT team_id, game_season AS season, count(*) AS games,
+  100 * sum(team_score) / NULLIF(sum(poss), 0) AS offensive_rating,
+  100 * sum(x_score) / NULLIF(sum(x_poss), 0) AS defensive_rating,
+  100 * (sum(field_goals_made) + 0.5 * sum(three_point_field_goals_made))
+    / NULLIF(sum(field_goals_attempted), 0) AS effective_fg_pct,
+  100 * sum(turnovers) / NULLIF(sum(poss), 0) AS turnover_pct,
+  100 * sum(offensive_rebounds) / NULLIF(sum(offensive_rebounds) + sum(x_rebounds), 0) AS offensive_rebound_pct,
+  100 * sum(free_throws_made) / NULLIF(sum(field_goals_attempted), 0) AS free_throw_rate
+FROM sides WHERE poss IS NOT NULL AND x_poss IS NOT NULL
+GROUP BY team_id, game_season"""
+
+ALL_ROUND_PLAYERS = f"""
+WITH c AS (
+  SELECT player_id, player_name, avg_points, avg_rebounds, avg_assists, avg_steals, avg_blocks
+  FROM ({PLAYER_CAREER_MART}) WHERE games_played > 10 AND player_id <> 0
+    AND avg_points + avg_rebounds + avg_assists + avg_steals + avg_blocks IS NOT NULL)
+SELECT * FROM c WHERE NOT EXISTS (
+  SELECT 1 FROM c o
+  WHERE o.avg_points >= c.avg_points AND o.avg_rebounds >= c.avg_rebounds AND o.avg_assists >= c.avg_assists
+    AND o.avg_steals >= c.avg_steals AND o.avg_blocks >= c.avg_blocks
+    AND (o.avg_points > c.avg_points OR o.avg_rebounds > c.avg_rebounds OR o.avg_assists > c.avg_assists
+      OR o.avg_steals > c.avg_steals OR o.avg_blocks > c.avg_blocks))"""
+
+PLAYER_FORM = f"""
+WITH g AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY player_id ORDER BY game_date DESC NULLS LAST, game_id DESC NULLS LAST) AS place
+  FROM ({STAGED_PLAYERS}) WHERE did_not_play = false AND player_id IS NOT NULL)
+SELECT player_id, count(*) AS games, avg(points) AS avg_points, avg(rebounds) AS avg_rebounds,
+  avg(assists) AS avg_assists, avg(minutes) AS avg_minutes, min_by(game_id, place) AS last_game_id
+FROM g WHERE place <= 10 GROUP BY player_id"""

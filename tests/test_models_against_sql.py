@@ -56,6 +56,8 @@ CASES = [
     ("player_vs_position", jobs.player_vs_position, q.PLAYER_VS_POSITION_TOBIN),
     ("players_page", jobs.players_page, q.PLAYERS_PAGE_SECOND),
     ("team_box_checks", jobs.team_box_checks, q.TEAM_BOX_CHECKS),
+    ("team_efficiency", jobs.team_efficiency, q.TEAM_EFFICIENCY),
+    ("all_round_players", jobs.all_round_players, q.ALL_ROUND_PLAYERS),
 ]
 
 
