@@ -26,12 +26,14 @@ CREATIVE_COMMONS = [
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 ]
-# Wordings of common notices by licence: short notices, file headers and the openings of
-# full texts. What stands between asterisks tells licences and versions apart, so it has
-# to be in the text word for word.
+CREATIVE_COMMONS_VERSIONS = ["2.0", "2.5", "3.0", "4.0"]
+# Wordings of common notices by licence: names that stand for a notice, short notices, file
+# headers and the openings of full texts. What stands between asterisks tells licences and
+# versions apart, so it has to be in the text word for word.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the *Apache License, Version 2.0*",
+        "*Apache License 2.0*",
         "*Apache License Version 2.0*, January 2004 http://www.apache.org/licenses/ "
         "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",
     ],
@@ -39,6 +41,11 @@ TEMPLATES = {
         "Redistribution and use in source and binary forms, with or without modification, "
         "are permitted provided that the following conditions are met"
     ],
+    "BSL-1.0": [
+        "Distributed under the *Boost Software License, Version 1.0*",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+        "and *accompanying documentation covered by this license*",
+    ],
     "CC0-1.0": [
         "Licensed under *CC0 1.0*",
         "*CC0 1.0 Universal*",
@@ -49,8 +56,9 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"
     ],
-    "MIT": ["Released under the *MIT* License"],
-    "MIT-permission": [
+    "MIT": [
+        "Released under the *MIT* License",
+        "Licensed under the *MIT License*",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
         "and associated documentation files, to deal in the Software without restriction"
     ],
@@ -59,6 +67,11 @@ TEMPLATES = {
         "*Mozilla Public License Version 2.0* 1. Definitions 1.1. Contributor means each individual or legal entity "
         "that creates, contributes to the creation of, or owns Covered Software",
     ],
+    "Unlicense": ["This is free and *unencumbered software* released into the public domain"],
+    "Zlib": [
+        "This software is provided as-is, without any express or implied warranty. In no event will the authors be "
+        "held liable for any damages arising from the use of this software"
+    ],
 }
 TEMPLATES |= {
     name: [
@@ -70,16 +83,22 @@ TEMPLATES |= {
         "as published by the Free Software Foundation",
         f"*GNU {kind} Public License Version {version}* Copyright (C) Free Software Foundation, Inc. Everyone is permitted "
         "to copy and distribute verbatim copies of this license document, but changing it is not allowed",
+        *[f"*GNU {name.split('-')[0]}{form}{version}*" for form in ("v", " v", " version ")],
     ]
     for name, kind, version in GNU
 }
 TEMPLATES |= {
-    f"CC-{short}-4.0": [
-        f"Licensed under *CC {short} 4.0*",
-        f"This work is licensed under a Creative Commons *{long} 4.0* International License",
+    f"CC-{short}-{version}": [
+        f"Licensed under *CC {short} {version}*",
+        f"*CC {short} {version}*",
+        f"This work is licensed under a Creative Commons *{long} {version}* International License",
     ]
     for short, long in CREATIVE_COMMONS
+    for version in CREATIVE_COMMONS_VERSIONS
 }
+# Source files name their licence by its identifier in one fixed line.
+for name, wordings in TEMPLATES.items():
+    wordings.append(f"*SPDX-License-Identifier: {name}*")
 WORDS = re.compile(r"[^\W_]+(?:\.\d+)*")
 # Words too frequent anywhere to point at a notice.
 COMMON = {"a", "and", "any", "are", "by", "in", "is", "of", "or", "that", "the", "this", "to", "with"}

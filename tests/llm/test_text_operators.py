@@ -195,6 +195,24 @@ def test_licences_and_versions_are_told_apart():
     assert find("Licensed under CC BY 4.0") == ["CC-BY-4.0"]
     assert find("Licensed under CC BY-NC 4.0.") == ["CC-BY-NC-4.0"]
     assert find("This work is licensed under the GNU General Public License, version 2.") == ["GPL-2.0"]
+    short = {
+        "Licensed under the Apache License 2.0": "Apache-2.0",
+        "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "SPDX-License-Identifier: BSD-3-Clause": "BSD",
+        "Photo: CC BY-SA 3.0": "CC-BY-SA-3.0",
+        "under the GNU GPL v3.": "GPL-3.0",
+        "Released under GNU LGPLv2.1": "LGPL-2.1",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+    }
+    assert {text: find(text) for text in short} == {text: [name] for text, name in short.items()}
+    mit = (
+        "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and "
+        'associated documentation files (the "Software"), to deal\nin the Software without restriction, including'
+    )
+    assert find(mit) == ["MIT"]
+    assert find("The MIT press licensed a book under new terms; version 3 of the GNU manual.") == []
     assert all(name in find(text.replace("*", "")) for name, texts in TEMPLATES.items() for text in texts)
 
 
