@@ -6,10 +6,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from courtside.plans.marts import played
 
-CORES = "team_id long, season double, players string, size long, games long, team_games long"
+CORES = ArrayType(
+    StructType([StructField("players", StringType()), StructField("size", LongType()), StructField("games", LongType())])
+)
 
 
 def largest_groups(present: np.ndarray, games: np.ndarray, above: float) -> list[tuple[list[int], int]]:
@@ -58,16 +61,23 @@ def frequent_lineups(stg_players: DataFrame) -> DataFrame:
     kept = seen.alias("s").join(regulars.alias("t"), same_player).select("s.*", "team_games")
     lineups = kept.groupBy(*season, "team_games", "game_id").agg(F.sort_array(F.collect_list("player_id")).alias("ids"))
     lineups = lineups.groupBy(*season, "team_games", "ids").agg(F.count("*").alias("games"))
+    lineups = lineups.groupBy(*season, "team_games").agg(F.collect_list(F.struct("ids", "games")).alias("lineups"))
 
-    def search(table: pd.DataFrame) -> pd.DataFrame:
-        players = np.unique(np.concatenate(table["ids"].to_list()))
-        present = np.array([np.isin(players, ids) for ids in table["ids"]])
-        team_games = int(table["team_games"].iloc[0])
-        groups = largest_groups(present, table["games"].to_numpy(), team_games / 2)
-        rows = [(",".join(str(players[i]) for i in group), len(group), games) for group, games in groups]
-        found = pd.DataFrame(rows, columns=["players", "size", "games"])
-        found.insert(0, "team_id", table["team_id"].iloc[0])
-        found.insert(1, "season", table["season"].iloc[0])
-        return found.assign(team_games=team_games)
-
-    return lineups.groupBy(*season).applyInPandas(search, CORES)
+    @F.pandas_udf(CORES)
+    def cores(seasons: pd.Series, team_games: pd.Series) -> pd.Series:
+        return pd.Series([_season_cores(*season) for season in zip(seasons, team_games)], dtype=object)
+
+    # Searching costs far more than these few bytes suggest, so the number of tasks is fixed.
+    tasks = int(stg_players.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = lineups.repartition(tasks, *season).withColumn("core", F.explode(cores("lineups", "team_games")))
+    return found.select(*season, "core.players", "core.size", "core.games", "team_games")
+
+
+def _season_cores(lineups: list[dict], team_games: int) -> list[dict]:
+    players = sorted({player for lineup in lineups for player in lineup["ids"]})
+    present = np.array([np.isin(players, lineup["ids"]) for lineup in lineups])
+    groups = largest_groups(present, np.array([lineup["games"] for lineup in lineups]), team_games / 2)
+    return [
+        {"players": ",".join(str(players[i]) for i in group), "size": len(group), "games": games}
+        for group, games in groups
+    ]
