@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,22 +47,14 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
-def write_partitioned(
-    df: DataFrame,
-    path: str,
-    date_col: str,
-    cluster_col: str,
-    mode: str = "overwrite",
-) -> None:
-    """Write df partitioned by a day column, rows sorted by entity within files.
-
-    Range partitioning on (day, entity) gives balanced tasks even when one day
-    is much larger than the rest (a hot day is split across tasks by entity),
-    and each task writes only a few day folders, sorted by entity id. The
-    number of tasks follows the shuffle setting and the size of the data.
+def spread_by_day(df: DataFrame, date_col: str, cluster_col: str) -> DataFrame:
+    """Rows of df placed for a write by day, sorted by entity within a day.
+
+    Rows are rebalanced by day: a day's rows meet in one task, adaptive
+    execution splits a day that is too large for one and joins small ones, and
+    df is computed once, since no sample of it is needed to place the rows.
     """
-    ranged = df.repartitionByRange(F.col(date_col), F.col(cluster_col))
-    ranged.sortWithinPartitions(date_col, cluster_col).write.mode(mode).partitionBy(date_col).parquet(path)
+    return df.hint("rebalance", date_col).sortWithinPartitions(date_col, cluster_col)
 
 
 def publish_table(
@@ -75,24 +67,24 @@ def publish_table(
     """Write df as the new version of a table, commit it, and return it read back.
 
     The returned DataFrame reads the committed files, so later steps start
-    from storage instead of recomputing df.
+    from storage instead of recomputing df. Rows are counted while they are
+    written.
     """
     spark = df.sparkSession
     version = new_version()
     data_path = f"{table}/versions/{version}"
     if partition_by:
-        write_partitioned(df, data_path, partition_by, sort_by or partition_by)
+        df = spread_by_day(df, partition_by, sort_by or partition_by)
     elif sort_by:
-        df.sortWithinPartitions(sort_by).write.mode("overwrite").parquet(data_path)
-    else:
-        df.write.mode("overwrite").parquet(data_path)
-    written = _read_version(spark, data_path, schema)
-    row_count = written.count()
+        df = df.sortWithinPartitions(sort_by)
+    written = Observation()
+    writer = df.observe(written, F.count(F.lit(1)).alias("row_count")).write.mode("overwrite")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(data_path)
     commit = spark.createDataFrame(
-        [(version, row_count)], "version string, row_count long"
+        [(version, written.get["row_count"])], "version string, row_count long"
     ).withColumn("committed_at", F.current_timestamp())
     commit.coalesce(1).write.mode("overwrite").json(f"{table}/commits/{version}")
-    return written
+    return _read_version(spark, data_path, schema)
 
 
 def _read_version(spark: SparkSession, data_path: str, schema: StructType | None) -> DataFrame:
