@@ -15,6 +15,9 @@ from courtside.sources.scratch import Scratch
 
 # Rows of one lot, by expectation; a lot is the most that one task sorts together.
 LOT_ROWS = 1000
+# A source that is short of its target by no more than this share is left as it is.
+CLOSE = 0.001
+NO_LIMIT = 2**63 - 1
 
 
 def word_count(text: str | Column) -> Column:
@@ -62,23 +65,24 @@ def mix_sources(
     That is a struct of size, source_size, target and times. A source is taken
     as often as its target holds it whole. For the rest of the target, its rows
     are dealt into lots of a seeded random order. All rows of the first lots are
-    taken once more, and of the last lot those that still fit, so a source of
-    any size is spread over many tasks and its total falls short of the target
-    by less than any row of that lot left out. Equal rows are taken alike. A
-    null source is a source of its own; an empty table gives an empty one.
-    shares are the options of source_targets.
+    taken once more, and of the last lot those that still fit; what room is left
+    then, because a long row did not fit, goes to the shorter rows of the lots
+    after it. So a source of any size is spread over many tasks. Of equal rows,
+    as many are taken once more as fit. A null source is a source of its own; an
+    empty table gives an empty one. shares are the options of source_targets.
     """
     scratch = Scratch(docs.sparkSession, "source-mix")
-    hashed = [docs[f.name] for f in docs.schema if f.dataType.typeName() not in ("map", "variant")]
-    order = F.xxhash64(F.lit(seed), *hashed)
+    order = _row_hash(docs, seed)
     rows = docs.select(docs[source_col].alias("source"), size.cast("long").alias("size"), order.alias("order"))
-    rows = scratch.save(rows, "rows")
-    counts = rows.groupBy(F.col("source").alias("same_source")).agg(F.ceil(F.count("*") / LOT_ROWS).alias("lots"))
-    sources = source_targets(rows, **shares).join(counts, F.col("source").eqNullSafe(F.col("same_source")))
+    groups = rows.groupBy("source", "order").agg(F.min("size").alias("size"), F.count("*").alias("copies"))
+    groups = scratch.save(groups, "groups")
+    counts = groups.groupBy(F.col("source").alias("same_source")).agg(F.ceil(F.count("*") / LOT_ROWS).alias("lots"))
+    sizes = groups.select("source", (F.col("size") * F.col("copies")).alias("size"))
+    sources = source_targets(sizes, **shares).join(counts, F.col("source").eqNullSafe(F.col("same_source")))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     sources = sources.select("source", "source_size", "target", "lots", whole.cast("long").alias("whole"))
     sources = sources.checkpoint()
-    lots = scratch.finish(_lots(rows, sources))
+    lots = scratch.finish(_lots(groups, sources))
 
     mix = sources.select(F.struct(*sources.columns).alias("_source"))
     deals = lots.select(F.struct(*lots.columns).alias("_lot"))
@@ -86,9 +90,9 @@ def mix_sources(
     same_lot = F.col("_source.source").eqNullSafe(F.col("_lot.source")) & (
         _lot(order, F.col("_source.lots")) == F.col("_lot.lot")
     )
-    once_more = F.col("_lot.full") | F.array_contains("_lot.taken", order)
+    once_more = (size <= F.col("_lot.limit")) | F.array_contains("_lot.taken", order)
     times = F.col("_source.whole") + F.coalesce(once_more, F.lit(False)).cast("long")
-    return placed.join(deals, same_lot, "left").select(
+    columns = [
         *[docs[name] for name in docs.columns],
         F.struct(
             size.cast("long").alias("size"),
@@ -96,46 +100,125 @@ def mix_sources(
             F.col("_source.target").alias("target"),
             times.alias("times"),
         ).alias(mix_col),
-    )
+    ]
+    placed = placed.join(deals, same_lot, "left")
+    if lots.where("size(partly) > 0").isEmpty():
+        return placed.select(*columns)
+    fitting = F.get(F.filter("_lot.partly", lambda group: group["order"] == order), F.lit(0))
+    mixed = placed.select(*columns, fitting.alias("_fitting"))
+    some = _with_fitting_copies(mixed.where("_fitting is not null"), mix_col)
+    return mixed.where("_fitting is null").drop("_fitting").unionByName(some)
+
+
+def _row_hash(docs: DataFrame, seed: int) -> Column:
+    """A seeded hash of whole rows, which tells nulls in different columns apart."""
+    as_text = ("map", "variant")
+    values = [F.to_json(docs[f.name]) if f.dataType.typeName() in as_text else docs[f.name] for f in docs.schema]
+    nulls = [F.when(docs[name].isNull(), F.lit(place)) for place, name in enumerate(docs.columns)]
+    return F.xxhash64(F.lit(seed), *values, *nulls)
 
 
 def _lot(order: Column, lots: Column) -> Column:
     return F.pmod(F.xxhash64(order), lots)
 
 
-def _lots(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """(source, lot, full, taken) of the lots that are taken once more, whole or in part."""
+def _lots(groups: DataFrame, sources: DataFrame) -> DataFrame:
+    """(source, lot, limit, taken, partly) of the lots with rows that are taken once more.
+
+    These are the rows no longer than limit, those whose hash is in taken, and
+    of the equal rows listed in partly as many as stated there.
+    """
     places = sources.withColumnRenamed("source", "same_source")
-    placed = rows.join(places, rows.source.eqNullSafe(places.same_source))
-    placed = placed.withColumn("lot", _lot(F.col("order"), F.col("lots")))
-    rest = F.col("target") - F.col("whole") * F.col("source_size")
-    lots = placed.groupBy("source", "lot").agg(F.sum("size").alias("lot_size"), F.first(rest).alias("rest"))
+    placed = groups.join(places, groups.source.eqNullSafe(places.same_source))
+    placed = placed.select("source", "order", "size", "copies", _lot(F.col("order"), F.col("lots")).alias("lot"))
+    room = F.col("target") - F.col("whole") * F.col("source_size")
+    start = [F.lit(-1).cast("long").alias("after"), F.lit(NO_LIMIT).alias("longest")]
+    rest = sources.select(F.col("source").alias("open_source"), room.alias("room"), *start)
+    found = None
+    while True:
+        waiting = placed.join(rest, F.col("source").eqNullSafe(F.col("open_source")))
+        waiting = waiting.where("lot > after and size <= longest").drop("open_source", "after")
+        if found is not None and waiting.where("size > 0").isEmpty():
+            return found.drop("left")
+        dealt = _dealt(waiting).checkpoint()
+        found = dealt if found is None else found.unionByName(dealt)
+        short = dealt.join(places, F.col("source").eqNullSafe(F.col("same_source")))
+        rest = short.where(F.col("left") > CLOSE * F.col("target")).select(
+            F.col("source").alias("open_source"),
+            F.col("left").alias("room"),
+            F.col("lot").alias("after"),
+            F.floor("left").alias("longest"),
+        )
+
+
+def _dealt(waiting: DataFrame) -> DataFrame:
+    """The lots that the room of their source takes, whole or, for the last one, in part.
+
+    left is the room that remains after a source's last lot, null for the others.
+    """
+    lots = waiting.groupBy("source", "lot").agg(
+        F.sum(F.col("size") * F.col("copies")).alias("lot_size"),
+        F.first("room").alias("rest"),
+        F.first("longest").alias("limit"),
+    )
     earlier = Window.partitionBy("source").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
     room = F.col("rest") - F.coalesce(F.sum("lot_size").over(earlier), F.lit(0))
-    lots = lots.withColumn("room", room).where("room > 0")
-    full = lots.where("room >= lot_size").select(
-        "source", "lot", F.lit(True).alias("full"), F.lit(None).cast("array<bigint>").alias("taken")
+    lots = lots.withColumn("open", room).where("open > 0")
+    nothing = F.struct(
+        F.col("open").alias("room"),
+        F.array().cast("array<bigint>").alias("taken"),
+        F.array().cast("array<struct<order:bigint,copies:bigint>>").alias("partly"),
     )
-    last = lots.where("room < lot_size").select(
-        F.col("source").alias("last_source"), F.col("lot").alias("last_lot"), "room"
+    full = lots.where("open >= lot_size").select(
+        "source", "lot", "limit", nothing["taken"].alias("taken"), nothing["partly"].alias("partly"),
+        F.lit(None).cast("double").alias("left"),
     )
+    last = lots.where("open < lot_size")
+    last = last.select(F.col("source").alias("last_source"), F.col("lot").alias("last_lot"), "open")
     same = F.col("source").eqNullSafe(F.col("last_source")) & (F.col("lot") == F.col("last_lot"))
-    items = F.sort_array(F.collect_list(F.struct("order", "size"))).alias("items")
-    last = placed.join(last, same).groupBy("source", "lot").agg(items, F.first("room").alias("room"))
-    nothing = F.struct(F.col("room").alias("room"), F.array().cast("array<bigint>").alias("taken"))
-    fitting = F.aggregate(
-        "items",
-        nothing,
-        lambda state, item: F.when(
-            item["size"] <= state["room"],
-            F.struct(
-                (state["room"] - item["size"]).alias("room"),
-                F.concat(state["taken"], F.array(item["order"])).alias("taken"),
-            ),
-        ).otherwise(state),
-        lambda state: state["taken"],
+    items = F.sort_array(F.collect_list(F.struct("order", "size", "copies"))).alias("items")
+    last = waiting.join(last, same).groupBy("source", "lot").agg(items, F.first("open").alias("open"))
+    filled = last.select("source", "lot", F.aggregate("items", nothing, _take).alias("filled"))
+    return full.unionByName(
+        filled.select(
+            "source", "lot", F.lit(-1).cast("long").alias("limit"), "filled.taken", "filled.partly",
+            F.col("filled.room").alias("left"),
+        )
     )
-    return full.unionByName(last.select("source", "lot", F.lit(False).alias("full"), fitting.alias("taken")))
+
+
+def _take(state: Column, item: Column) -> Column:
+    """Take as many copies of an item as the room holds."""
+    fitting = F.when(item["size"] > 0, F.floor(state["room"] / item["size"])).otherwise(item["copies"])
+    copies = F.least(item["copies"], fitting)
+    part = F.struct(item["order"].alias("order"), copies.alias("copies"))
+    every, some = copies == item["copies"], (copies > 0) & (copies < item["copies"])
+    return F.struct(
+        (state["room"] - copies * item["size"]).alias("room"),
+        F.when(every, F.concat(state["taken"], F.array(item["order"]))).otherwise(state["taken"]).alias("taken"),
+        F.when(some, F.concat(state["partly"], F.array(part))).otherwise(state["partly"]).alias("partly"),
+    )
+
+
+def _with_fitting_copies(mixed: DataFrame, mix_col: str) -> DataFrame:
+    """Equal rows, of which only the first _fitting.copies are taken once more.
+
+    They are numbered within the task that read them, and then by the counts of
+    the tasks before, so no task has to hold all rows of a large group.
+    """
+    place = F.monotonically_increasing_id()
+    rows = mixed.withColumn("_place", place).withColumn("_task", F.shiftright("_place", 33)).checkpoint()
+    group = F.col("_fitting.order").alias("_group")
+    tasks = rows.groupBy(group, F.col("_task").alias("_part")).agg(F.count("*").alias("_rows"))
+    earlier = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = tasks.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    within = F.row_number().over(Window.partitionBy("_fitting.order", "_task").orderBy("_place"))
+    rows = rows.withColumn("_number", within)
+    rows = rows.join(tasks, (F.col("_fitting.order") == F.col("_group")) & (F.col("_task") == F.col("_part")))
+    once_more = (F.col("_number") + F.col("_before") <= F.col("_fitting.copies")).cast("long")
+    times = F.col(mix_col)["times"] + once_more
+    names = [name for name in mixed.columns if name not in (mix_col, "_fitting")]
+    return rows.select(*names, F.col(mix_col).withField("times", times).alias(mix_col))
 
 
 def mixed_rows(docs: DataFrame, size: Column, **options) -> DataFrame:

@@ -164,6 +164,20 @@ def test_mix_reaches_targets_with_whole_documents(documents):
     ).isEmpty()
 
 
+def test_mix_takes_equal_rows_apart_and_fills_up_after_long_ones(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "LOT_ROWS", 20)
+    same = [(1, "a", 4)] * 900
+    # One row of b is nearly as long as all others together; the others alone can reach the target.
+    mixed_sizes = [(i, "b", 3 + i % 5) for i in range(1000)] + [(5000, "b", 4000)]
+    docs = spark.createDataFrame([*same, *mixed_sizes, (7, None, 0)], "id long, source string, words long")
+    for seed in range(3):
+        mixed = source_mix.mix_sources(docs, F.col("words"), seed=seed, weights=(1, 2, 1), percent=50)
+        rows = mixed.groupBy("source", "mix.target").agg(F.sum(F.expr("mix.times * words")).alias("taken"), F.count("*"))
+        for source, target, taken, count in rows.collect():
+            assert count == {"a": 900, "b": 1001, None: 1}[source]
+            assert target * 0.99 - 4 <= taken <= target + 1e-6
+
+
 def test_targets_are_clamped_and_shared_again(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 990), (None, 0)], "source string, size long")
     found = {r.source: r.target for r in source_mix.source_targets(sizes).collect()}
