@@ -18,6 +18,8 @@ LOT_ROWS = 1000
 # A source that is short of its target by no more than this share is left as it is.
 CLOSE = 0.001
 NO_LIMIT = 2**63 - 1
+# Up to so many sources are sent to every task instead of bringing their rows together.
+SENT_SOURCES = 10_000
 
 
 def word_count(text: str | Column) -> Column:
@@ -129,26 +131,35 @@ def _lots(groups: DataFrame, sources: DataFrame) -> DataFrame:
     of the equal rows listed in partly as many as stated there.
     """
     places = sources.withColumnRenamed("source", "same_source")
-    placed = groups.join(places, groups.source.eqNullSafe(places.same_source))
-    placed = placed.select("source", "order", "size", "copies", _lot(F.col("order"), F.col("lots")).alias("lot"))
+    same_source = F.col("source").eqNullSafe(F.col("same_source"))
+    rows = groups.join(_sent(places), same_source)
+    rows = rows.withColumn("lot", _lot(F.col("order"), F.col("lots")))
     room = F.col("target") - F.col("whole") * F.col("source_size")
-    start = [F.lit(-1).cast("long").alias("after"), F.lit(NO_LIMIT).alias("longest")]
-    rest = sources.select(F.col("source").alias("open_source"), room.alias("room"), *start)
-    found = None
+    columns = ["source", "lot", "order", "size", "copies", "room", "longest"]
+    found = _dealt(rows.withColumns({"room": room, "longest": F.lit(NO_LIMIT)}).select(*columns)).checkpoint()
+    dealt = found
     while True:
-        waiting = placed.join(rest, F.col("source").eqNullSafe(F.col("open_source")))
-        waiting = waiting.where("lot > after and size <= longest").drop("open_source", "after")
-        if found is not None and waiting.where("size > 0").isEmpty():
-            return found.drop("left")
-        dealt = _dealt(waiting).checkpoint()
-        found = dealt if found is None else found.unionByName(dealt)
-        short = dealt.join(places, F.col("source").eqNullSafe(F.col("same_source")))
-        rest = short.where(F.col("left") > CLOSE * F.col("target")).select(
+        short = dealt.join(places, same_source).where(F.col("left") > CLOSE * F.col("target"))
+        short = short.select(
             F.col("source").alias("open_source"),
             F.col("left").alias("room"),
             F.col("lot").alias("after"),
             F.floor("left").alias("longest"),
         )
+        if short.isEmpty():
+            break
+        waiting = rows.join(_sent(short), F.col("source").eqNullSafe(F.col("open_source")))
+        waiting = waiting.where("lot > after and size <= longest").select(*columns)
+        if waiting.where("size > 0").isEmpty():
+            break
+        dealt = _dealt(waiting).checkpoint()
+        found = found.unionByName(dealt)
+    return found.drop("left")
+
+
+def _sent(sources: DataFrame) -> DataFrame:
+    """A table with one row per source, marked for broadcast if it is small."""
+    return F.broadcast(sources) if sources.count() <= SENT_SOURCES else sources
 
 
 def _dealt(waiting: DataFrame) -> DataFrame:
