@@ -32,6 +32,7 @@ from courtside.plans import (
     ratings,
     releases,
     reports,
+    season_counts,
     staging,
 )
 from courtside.session import new_run_dir, warehouse_dir
@@ -456,6 +457,16 @@ def approx_distinct_athletes(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_distinct_athletes(tables.player_box(spark, root))
 
 
+def distinct_over_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Athletes, teams and games of every span of seasons, from sketches stored one load at a time."""
+    rows, table = tables.player_box(spark, root), new_run_dir(spark, "season-sketches")
+    newest = rows.agg(F.max("season")).first()[0]
+    season_counts.add_to_sketches(rows.where(F.col("season") < newest), table, first=True)
+    return season_counts.distinct_over_seasons(
+        season_counts.add_to_sketches(rows.where(F.col("season") == newest), table)
+    )
+
+
 def approx_points_quantiles(spark: SparkSession, root: str) -> DataFrame:
     stg = _stg_players(spark, root)
     return approx.approx_points_quantiles(stg, marts.player_directory(stg))
