@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from courtside.llm.embedding_duplicates import near_embeddings, usable
 from courtside.llm.hamming_search import nearest_codes, sign_code
+from courtside.sources.scratch import Scratch
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +40,21 @@ def test_near_embeddings_equal_brute_force(vectors):
     assert near_embeddings(vectors.limit(0)).isEmpty()
 
 
+def test_near_embeddings_store_each_vector_once(spark, monkeypatch):
+    stored = []
+
+    def save(scratch, df, table, before=Scratch.save):
+        kept = before(scratch, df, table)
+        stored.extend(Path(name.removeprefix("file:")).stat().st_size for name in kept.inputFiles())
+        return kept
+
+    monkeypatch.setattr(Scratch, "save", save)
+    data = np.random.default_rng(6).normal(size=(9000, 64)).astype(np.float32)
+    rows = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(data)], "vec_id long, embedding array<float>")
+    assert near_embeddings(rows).where("n_links = 0 and kept").count() == len(data)
+    assert sum(stored) < 1.5 * data.nbytes
+
+
 def test_nearest_codes_equal_brute_force(vectors):
     codes = vectors.select("vec_id", F.when(usable("embedding"), sign_code("embedding")).alias("bits"))
     found = nearest_codes(codes, F.col("vec_id") % 5 == 0, k=4, id_col="vec_id", code_col="bits")
