@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.plans import marts, staging
+from courtside.session import checkpoint_dir
 from courtside.sources import sinks
 
 
@@ -68,6 +69,17 @@ def start_mart(mart: Mart, raw: DataFrame, until: dt.datetime, warehouse: str) -
     )
 
 
+def earlier_versions(mart: Mart, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Old raw rows that new ones may replace: those of the same id and game.
+
+    The short list of new games goes to the old rows first, so that only rows of
+    these games are moved to be joined.
+    """
+    of_games = old.join(F.broadcast(new.select("game_id").distinct()), "game_id", "left_semi")
+    keys = [mart.raw_key, "game_id"]
+    return of_games.join(new.select(*keys).distinct(), keys, "left_semi").select(old.columns)
+
+
 def update_mart(mart: Mart, raw: DataFrame, until: dt.datetime, warehouse: str) -> DataFrame:
     """Bring a mart up to the raw rows loaded before a time; returns the totals.
 
@@ -77,6 +89,7 @@ def update_mart(mart: Mart, raw: DataFrame, until: dt.datetime, warehouse: str)
     again, adds nothing twice.
     """
     spark, moment = raw.sparkSession, F.lit(until).cast("timestamp")
+    checkpoint_dir(spark)
     before = sinks.read_table(spark, _totals_table(mart, warehouse))
     since = before.agg(F.max("loaded_until")).first()[0]
     if since is None:
@@ -84,8 +97,7 @@ def update_mart(mart: Mart, raw: DataFrame, until: dt.datetime, warehouse: str)
     since = F.lit(since)
     is_new = (F.col("loaded_at") >= since) & (F.col("loaded_at") < moment)
     new = raw.where(is_new & F.col(mart.raw_key).isNotNull())
-    games = new.select(mart.raw_key, "game_id").distinct()
-    met = raw.where(F.col("loaded_at") < since).join(games, [mart.raw_key, "game_id"], "left_semi").select(raw.columns)
+    met = earlier_versions(mart, raw.where(F.col("loaded_at") < since), new)
     changes = _changes(mart, mart.stage(met), mart.stage(met.unionByName(new)))
     loads = new.groupBy(F.col(mart.raw_key).alias(mart.key)).agg(F.max("loaded_at").alias("_load"))
     joined = before.join(changes.join(loads, mart.key), mart.key, "full")
@@ -104,7 +116,7 @@ def update_mart(mart: Mart, raw: DataFrame, until: dt.datetime, warehouse: str)
         F.when(touched, moment).otherwise(F.col("updated_at")).alias("updated_at"),
         F.greatest(since, moment).alias("loaded_until"),
         lost.alias("_lost"),
-    )
+    ).checkpoint()
     return _publish(mart, _with_tops_read_again(mart, merged, raw.where(F.col("loaded_at") < moment)), warehouse)
 
 
@@ -122,7 +134,7 @@ def _changes(mart: Mart, old: DataFrame, new: DataFrame) -> DataFrame:
 def _with_tops_read_again(mart: Mart, merged: DataFrame, raw: DataFrame) -> DataFrame:
     """merged with the highest values of ids that lost one taken from all their games."""
     ids = merged.where("_lost").select(F.col(mart.key).alias(mart.raw_key))
-    again = mart.totals(raw.join(ids, mart.raw_key, "left_semi").select(raw.columns))
+    again = mart.totals(raw.join(F.broadcast(ids), mart.raw_key, "left_semi").select(raw.columns))
     again = again.select(mart.key, F.struct(*mart.tops()).alias("_again"))
     found = merged.join(again, mart.key, "left")
     return found.select(
