@@ -160,6 +160,8 @@ def test_game_winner_probabilities(spark, small_root):
     sums = pred.groupBy("game_id").agg(F.sum("win_probability").alias("s"), F.count("*").alias("n"))
     assert sums.where((F.abs(F.col("s") - 1) > 1e-6) | (F.col("n") != 2)).count() == 0
     assert pred.where((F.col("win_probability") < 0) | (F.col("win_probability") > 1)).count() == 0
+    # Tasks get the fitted numbers, not the model object with all it refers to.
+    assert "UDF" not in pred._jdf.queryExecution().executedPlan().toString()
 
 
 def test_position_model_learns_positional_profiles(spark):
