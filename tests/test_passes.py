@@ -4,7 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from courtside.plans import mart_updates
+from courtside.plans import learning, mart_updates
+from courtside.schemas import PLAYER_INFO_SCHEMA
+
+
+def counted_players(spark, rows=60):
+    """Career rows, and a counter of how often one of them is computed."""
+    averages = [f.name for f in PLAYER_INFO_SCHEMA.fields if f.name.startswith(("avg_", "career_"))]
+    players = spark.range(rows).select(
+        F.col("id").alias("player_id"),
+        F.lit(80).cast("long").alias("games_played"),
+        *[(F.col("id") * (i + 3) % 17).cast("double").alias(name) for i, name in enumerate(averages)],
+    )
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    return players.mapInArrow(count, players.schema), computed
+
+
+def test_roles_compute_the_players_once(spark):
+    players, computed = counted_players(spark)
+    assert learning.player_role_clusters(players).count() == computed.value == 60
 
 
 def test_updates_move_only_rows_of_new_games(spark):
