@@ -31,6 +31,14 @@ def test_roles_compute_the_players_once(spark):
     assert learning.player_role_clusters(players).count() == computed.value == 60
 
 
+def test_positions_compute_the_players_once(spark):
+    players, computed = counted_players(spark)
+    position = F.when(F.col("id") % 3 > 0, F.concat(F.lit("position "), F.col("id") % 3))
+    directory = spark.range(60).select(F.col("id").alias("player_id"), position.alias("player_position"))
+    assert learning.predict_player_position(players, directory).count() == 20
+    assert computed.value == 60
+
+
 def test_updates_move_only_rows_of_new_games(spark):
     old = spark.createDataFrame([(1, 10, "a"), (2, 10, "b"), (1, 11, "c"), (None, 10, "d")], "athlete_id long, game_id long, x string")
     new = spark.createDataFrame([(1, 10), (1, 10), (2, 12)], "athlete_id long, game_id long")
