@@ -39,6 +39,11 @@ def test_positions_compute_the_players_once(spark):
     assert computed.value == 60
 
 
+def test_similar_players_compute_the_players_once(spark):
+    players, computed = counted_players(spark)
+    assert learning.similar_players(players).count() == 5 * computed.value == 300
+
+
 def test_updates_move_only_rows_of_new_games(spark):
     old = spark.createDataFrame([(1, 10, "a"), (2, 10, "b"), (1, 11, "c"), (None, 10, "d")], "athlete_id long, game_id long, x string")
     new = spark.createDataFrame([(1, 10), (1, 10), (2, 12)], "athlete_id long, game_id long")
