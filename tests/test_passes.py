@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from courtside.operators.ordering import newest_per_key
 from courtside.plans import learning, mart_updates
 from courtside.schemas import PLAYER_INFO_SCHEMA
 
@@ -44,6 +45,14 @@ def test_similar_players_compute_the_players_once(spark):
     assert learning.similar_players(players).count() == 5 * computed.value == 300
 
 
+def test_newest_rows_are_sorted_only_after_the_shuffle(spark):
+    rows = spark.createDataFrame([(1, 2), (1, 3), (None, 4)], "k long, v long")
+    newest = newest_per_key(rows, ["k"], [F.col("v").desc()])
+    assert sorted(newest.collect(), key=lambda r: r.v) == [(1, 3), (None, 4)]
+    plan = newest._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("WindowGroupLimit") < plan.index("Repartition" if "Repartition" in plan else "Exchange")
+
+
 def test_updates_move_only_rows_of_new_games(spark):
     old = spark.createDataFrame([(1, 10, "a"), (2, 10, "b"), (1, 11, "c"), (None, 10, "d")], "athlete_id long, game_id long, x string")
     new = spark.createDataFrame([(1, 10), (1, 10), (2, 12)], "athlete_id long, game_id long")
