@@ -15,6 +15,7 @@ from courtside.plans import duckdb_sql, marts, staging
 from courtside.plans.all_rounders import unbeaten_rows
 from courtside.plans.lineups import frequent_lineups, largest_groups
 from courtside.plans.namesakes import match_player_names
+from courtside.schemas import PLAYER_RAW_SCHEMA
 from courtside.sources import tables
 from courtside.streaming.player_form import player_form, track_player_games
 
@@ -143,3 +144,18 @@ def test_form_follows_late_and_corrected_rows_over_restarts(spark, odd_root, tmp
     raw.where(lot == 0).coalesce(1).write.mode("append").parquet(landing)
     track_player_games(spark, landing, raw.schema, kept, checkpoint)
     assert_same_rows(player_form(spark, kept), odd_root, duckdb_sql.PLAYER_FORM)
+
+
+def test_form_batches_write_only_their_own_games(spark, tmp_path):
+    landing, kept, checkpoint = (str(tmp_path / name) for name in ("landing", "kept", "checkpoint"))
+    # Made-up rows: game 2 comes twice in each of two lots.
+    row = {"athlete_id": 1, "game_date": "2020-01-01", "points": 10.0, "did_not_play": False}
+    schema = PLAYER_RAW_SCHEMA
+    for game in (1, 2, 2):
+        rows = [[{**row, "game_id": game}.get(field.name) for field in schema]] * 2
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        track_player_games(spark, landing, schema, kept, checkpoint)
+    held = spark.read.parquet(kept).orderBy("batch").select("batch", "player_id", "game_id")
+    assert [tuple(found) for found in held.collect()] == [(0, 1, 1), (1, 1, 2), (2, 1, 2)]
+    assert not (tmp_path / "checkpoint" / "state").exists()
+    assert [(found.games, found.last_game_id) for found in player_form(spark, kept).collect()] == [(2, 2)]
