@@ -2,12 +2,13 @@
 
 The ratings minimise a sum of squares with one unknown per player. Its matrix is
 never formed: conjugate gradients need only its product with a vector, which is
-one sum per game and one per player over the table of appearances.
+one sum per game and one per player over the table of appearances. The appearances
+are dealt by game once and stay so, and only sums per player move between tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from courtside.plans.marts import played
@@ -17,6 +18,9 @@ GAME_MINUTES = 48
 RIDGE = 30.0
 TOLERANCE = 5e-4
 
+# Up to so many players, their step vector (16 bytes each) is sent to every task.
+SENT_PLAYERS = 2_000_000
+
 
 def appearances(stg_players: DataFrame, results: DataFrame) -> DataFrame:
     """(game_id, player_id, minutes, share, margin) of everyone who played in a decided match-up.
@@ -36,11 +40,13 @@ def appearances(stg_players: DataFrame, results: DataFrame) -> DataFrame:
     return joined.where("share is not null")
 
 
-def _with_product(state: DataFrame, shares: DataFrame, ridge: float) -> DataFrame:
-    """state with w, the matrix applied to its column u."""
-    games = shares.join(state.select("player_id", "u"), "player_id").groupBy("game_id")
-    games = games.agg(F.sum(F.col("share") * F.col("u")).alias("of_game"))
-    sums = shares.join(games, "game_id").groupBy("player_id").agg(F.sum(F.col("share") * F.col("of_game")).alias("of_player"))
+def _with_product(state: DataFrame, shares: DataFrame, ridge: float, players: int) -> DataFrame:
+    """state with w, the matrix applied to its column u; shares lie together by game."""
+    vector = state.select("player_id", "u")
+    known = shares.join(F.broadcast(vector) if players <= SENT_PLAYERS else vector, "player_id")
+    of_game = F.sum(F.col("share") * F.col("u")).over(Window.partitionBy("game_id"))
+    sums = known.select("player_id", (F.col("share") * of_game).alias("part")).groupBy("player_id")
+    sums = sums.agg(F.sum("part").alias("of_player"))
     return state.join(sums, "player_id").withColumn("w", F.col("of_player") + ridge * F.col("u")).drop("of_player")
 
 
@@ -52,13 +58,13 @@ def player_impact(
     impact are the ratings r that minimise the sum over games of
     (margin - sum of share * r)^2 plus ridge times the sum of r^2. As no direction
     is weaker than the ridge, a residual below ridge * tolerance puts every rating
-    within tolerance of the minimum. All step vectors stay distributed, and each
-    step is written before the next one starts, so a lost executor repeats one step
-    at most. An empty table gives an empty one.
+    within tolerance of the minimum. Each step is written before the next one starts,
+    so a lost executor repeats one step at most. An empty table gives an empty one.
     """
     scratch = Scratch(stg_players.sparkSession, "player-impact")
     played_games = scratch.save(appearances(stg_players, results), "appearances")
-    shares = played_games.select("game_id", "player_id", "share")
+    shares = played_games.select("game_id", "player_id", "share").repartition("game_id")
+    shares = shares.sortWithinPartitions("game_id").persist()
     players = played_games.groupBy("player_id").agg(
         F.count("*").alias("games"),
         F.sum("minutes").alias("minutes"),
@@ -69,11 +75,13 @@ def player_impact(
     state = players.select(
         "*", zero.alias("impact"), (F.col("r") / F.col("diagonal")).alias("u"), zero.alias("p"), zero.alias("s")
     )
+    state = scratch.save(state, "start")
+    count = state.count()
     step, before, length = 0, None, None
     while True:
         # One pass computes the new product and the three sums that the next step needs.
         sums = Observation()
-        state = _with_product(state, shares, ridge).observe(
+        state = _with_product(state, shares, ridge, count).observe(
             sums,
             F.sum(F.col("r") * F.col("u")).alias("ru"),
             F.sum(F.col("w") * F.col("u")).alias("wu"),
@@ -90,4 +98,5 @@ def player_impact(
         state = state.withColumn("impact", F.col("impact") + length * F.col("p"))
         state = state.withColumn("r", F.col("r") - length * F.col("s")).withColumn("u", F.col("r") / F.col("diagonal"))
         state = state.drop("w")
+    shares.unpersist()
     return scratch.finish(state.select("player_id", "impact", "games", "minutes"))

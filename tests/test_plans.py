@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from courtside import jobs
+from courtside.plans import impact
 
 
 def plan_text(df) -> str:
@@ -26,3 +29,16 @@ def test_reports_have_no_python_or_cartesian_steps(spark, small_root):
 def test_scan_prunes_columns(spark, small_root):
     text = plan_text(jobs.top_teams_by_win_pct(spark, small_root))
     assert "opponent_team_id" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_impact_steps_leave_the_appearances_in_place(spark):
+    number = F.col("id")
+    shares = spark.range(1000).select((number % 50).alias("game_id"), (number % 7).alias("player_id"), F.lit(0.5).alias("share"))
+    shares = shares.repartition("game_id").sortWithinPartitions("game_id").persist()
+    shares.count()
+    state = spark.range(7).select(number.alias("player_id"), F.lit(1.0).alias("u"))
+    step = impact._with_product(state, shares, 30.0, 7)
+    assert {row.w for row in step.collect()} <= {30 + 5 * n for n in range(140, 150)}
+    plan = step._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert "Window" in plan and "hashpartitioning(game_id" not in plan
+    shares.unpersist()
