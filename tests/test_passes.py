@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from courtside.operators.ordering import newest_per_key
-from courtside.plans import learning, mart_updates
-from courtside.schemas import PLAYER_INFO_SCHEMA
+from courtside.plans import learning, mart_updates, staging
+from courtside.schemas import PLAYER_INFO_SCHEMA, PLAYER_RAW_SCHEMA
 
 
 def counted_players(spark, rows=60):
@@ -64,3 +64,19 @@ def test_updates_move_only_rows_of_new_games(spark):
         assert "BroadcastHashJoin" in met._jdf.queryExecution().sparkPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_two_versions_of_staging_move_the_rows_once(spark):
+    day = F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") * 7 % 5).cast("int"))
+    filled = {"athlete_id": F.col("id") % 3, "game_id": F.col("id") % 4, "points": F.col("id") * 11 % 8, "loaded_at": day}
+    columns = [filled.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in PLAYER_RAW_SCHEMA]
+    raw = spark.range(90).select(*columns)
+    known = F.col("loaded_at") < F.lit("2020-01-03").cast("timestamp")
+    before, now = staging.stage_players_twice(raw, known)
+    assert sorted(map(str, before.collect())) == sorted(map(str, staging.stage_players(raw.where(known)).collect()))
+    assert sorted(map(str, now.collect())) == sorted(map(str, staging.stage_players(raw).collect()))
+    both = before.unionByName(now)
+    assert both.count() == 24
+    both.collect()
+    plan = both._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
