@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from courtside import jobs
 from courtside.operators.ordering import newest_per_key
 from courtside.plans import learning, mart_updates, staging
-from courtside.schemas import PLAYER_INFO_SCHEMA, PLAYER_RAW_SCHEMA
+from courtside.schemas import PLAYER_INFO_SCHEMA, PLAYER_RAW_SCHEMA, STG_PLAYER_SCHEMA
 
 
 def counted_players(spark, rows=60):
@@ -80,3 +81,24 @@ def test_two_versions_of_staging_move_the_rows_once(spark):
     both.collect()
     plan = both._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "ReusedExchange" in plan
+
+
+def test_namesakes_stage_the_rows_once(spark, monkeypatch):
+    filled = {
+        "player_id": F.col("id") % 20 + 1,
+        "game_id": F.col("id"),
+        "player_name": F.concat(F.lit("Made Up "), F.col("id") % 20 % 10),
+        "did_not_play": F.lit(False),
+    }
+    columns = [filled.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in STG_PLAYER_SCHEMA]
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    staged = spark.range(60).select(*columns).mapInArrow(count, STG_PLAYER_SCHEMA)
+    monkeypatch.setattr(jobs, "_stg_players", lambda spark, root: staged)
+    assert jobs.match_player_names(spark, "").count() == 190
+    assert computed.value == 60
