@@ -102,3 +102,23 @@ def test_namesakes_stage_the_rows_once(spark, monkeypatch):
     monkeypatch.setattr(jobs, "_stg_players", lambda spark, root: staged)
     assert jobs.match_player_names(spark, "").count() == 190
     assert computed.value == 60
+
+
+def test_staging_by_day_moves_settled_rows_once(spark):
+    days = F.array(*[F.lit(text) for text in ("2020-01-01", "2020-01-02", "01/05/2020")])
+    game = F.col("id") % 12
+    filled = {
+        "athlete_id": F.when(F.col("id") % 4 > 0, F.col("id") % 4),
+        "game_id": F.when(game > 0, game),
+        "game_date": F.when(game < 6, days[0]).otherwise(days[(F.col("id") % 5 % 3).cast("int")]),
+        "points": F.col("id") * 11 % 8,
+    }
+    columns = [filled.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in PLAYER_RAW_SCHEMA]
+    raw = spark.range(200).select(*columns)
+    by_day = staging.stage_players_by_day(raw)
+    assert sorted(map(str, by_day.collect())) == sorted(map(str, staging.stage_players(raw).collect()))
+    plan = by_day._jdf.queryExecution().sparkPlan().toString()
+    assert "LeftAnti" in plan and "SortMergeJoin" not in plan
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    assert ["hashpartitioning(game_date" in line for line in dealt] == [True, False]
+    assert plan.index("LeftAnti") < plan.index(dealt[1])
