@@ -8,6 +8,7 @@ from courtside import jobs
 from courtside.operators.ordering import newest_per_key
 from courtside.plans import learning, mart_updates, staging
 from courtside.schemas import PLAYER_INFO_SCHEMA, PLAYER_RAW_SCHEMA, STG_PLAYER_SCHEMA
+from courtside.sources import extracts
 
 
 def counted_players(spark, rows=60):
@@ -122,3 +123,13 @@ def test_staging_by_day_moves_settled_rows_once(spark):
     dealt = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
     assert ["hashpartitioning(game_date" in line for line in dealt] == [True, False]
     assert plan.index("LeftAnti") < plan.index(dealt[1])
+
+
+def test_lines_of_one_long_file_are_split_by_many_tasks(spark):
+    line = F.when(F.col("id") == 0, '"athlete_id","points"').otherwise(F.concat(F.col("id"), F.lit(",5")))
+    lines = spark.range(0, 500, 1, 1).select(
+        F.lit("landing/x/player_db_year_2025.csv").alias("file_name"), (F.col("id") + 1).alias("line_no"), line.alias("line")
+    )
+    tokens = extracts.tokenized(lines).where("field_count_ok")
+    assert tokens.count() == 499
+    assert tokens.select(F.spark_partition_id()).distinct().count() > 1
