@@ -37,6 +37,13 @@ def _fingerprint(raw: DataFrame) -> list[Column]:
     ]
 
 
+def table_fingerprint(rows: DataFrame) -> str:
+    """A short text that is equal for equal rows in any order and, in practice, for no others."""
+    first, second, nulls = _fingerprint(rows)
+    sums = [F.sum(F.xxhash64(part, nulls).cast("decimal(20,0)")) for part in (first, second)]
+    return "/".join(str(part) for part in rows.agg(F.count("*"), *sums).first())
+
+
 def row_checks(raw: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
     """Violations of each row rule, and exact repeats: rows minus distinct rows over all columns."""
     names = [name for name, _ in rules]

@@ -37,6 +37,20 @@ def test_merge_leaves_nothing_on_a_day_that_loses_its_row(spark):
     assert any("game_date=2020-01-02" in name for name in published.inputFiles())
 
 
+def test_merge_publishes_a_batch_once(spark):
+    warehouse = tempfile.mkdtemp(prefix="merge-")
+    days = ["2020-01-01", "2020-01-02", "2020-01-03", "01/04/2020"]
+    rows = [(i % 5 or None, i % 7, days[i % 11 % 4], i * 7 % 10, 2020 + i % 3) for i in range(120)]
+    first, second, third = [raw_players(spark, *[r for r in rows if r[4] == year]) for year in (2020, 2021, 2022)]
+    builds.write_staged_players(first, warehouse)
+    for new, known, versions in ((second, first, 2), (third, first.union(second), 3)):
+        for _ in range(2):
+            merged = builds.merge_into_staged_players(new, warehouse)
+            full = staging.stage_players(known.union(new)).select(*merged.columns)
+            assert full.exceptAll(merged).isEmpty() and merged.exceptAll(full).isEmpty()
+            assert sinks.committed_versions(spark, f"{warehouse}/stg_player").count() == versions
+
+
 def test_ingested_season_reaches_the_marts(spark):
     warehouse = tempfile.mkdtemp(prefix="ingest-")
     header = '"athlete_id","game_id","game_date","points","did_not_play","season"'
