@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from courtside import jobs
 from courtside.operators.ordering import newest_per_key
-from courtside.plans import learning, mart_updates, staging
+from courtside.plans import learning, mart_updates, marts, staging
 from courtside.schemas import PLAYER_INFO_SCHEMA, PLAYER_RAW_SCHEMA, STG_PLAYER_SCHEMA
 from courtside.sources import extracts
 
@@ -133,3 +133,45 @@ def test_lines_of_one_long_file_are_split_by_many_tasks(spark):
     tokens = extracts.tokenized(lines).where("field_count_ok")
     assert tokens.count() == 499
     assert tokens.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_rows_are_dealt_by_day_without_their_texts(spark):
+    game = F.col("id") % 12
+    filled = {
+        "athlete_id": F.when(F.col("id") % 4 > 0, F.col("id") % 4),
+        "game_id": game,
+        "game_date": F.lit("2020-01-01"),
+        "athlete_display_name": F.when(F.col("id") % 5 > 0, F.concat(F.lit("Made Up "), F.col("id") % 5)),
+        "points": F.col("id") * 11 % 8,
+    }
+    columns = [filled.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in PLAYER_RAW_SCHEMA]
+    raw = spark.range(200).select(*columns)
+    by_day = staging.stage_players_by_day(raw)
+    assert sorted(map(str, by_day.collect())) == sorted(map(str, staging.stage_players(raw).collect()))
+
+    def dealt(node):
+        below = [found for i in range(node.children().size()) for found in dealt(node.children().apply(i))]
+        return [node.output().mkString(","), *below] if node.nodeName() == "RepartitionByExpression" else below
+
+    moved = dealt(by_day._jdf.queryExecution().optimizedPlan())
+    assert "points" in moved[0] and "player_name" not in moved[0]
+
+
+def test_stored_games_add_up_without_sorting_them(spark):
+    day = F.when(F.col("id") % 7 > 0, F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") % 7 % 4).cast("int")))
+    filled = {
+        "player_id": F.when(F.col("id") % 6 > 0, F.col("id") % 6),
+        "game_id": F.when(F.col("id") > 9, F.col("id")),
+        "game_date": F.when(F.col("id") % 6 != 5, day),
+        "player_name": F.concat(F.lit("Made Up "), F.col("id")),
+        "did_not_play": F.col("id") % 3 == 0,
+        "points": F.col("id") * 11 % 8,
+    }
+    columns = [filled.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in STG_PLAYER_SCHEMA]
+    staged = spark.range(200).select(*columns)
+    parts = ("player_id", marts.player_sums(), marts.player_tops())
+    stored, once = marts.stored_totals(staged, *parts), marts.totals(staged, *parts)
+    assert stored.columns == once.columns
+    assert sorted(map(str, stored.collect())) == sorted(map(str, once.collect()))
+    plan = stored._jdf.queryExecution().sparkPlan().toString()
+    assert [line.count("sum(") for line in plan.splitlines() if "SortAggregate" in line] == [0, 0]
