@@ -141,8 +141,10 @@ def test_rows_are_dealt_by_day_without_their_texts(spark):
         "athlete_id": F.when(F.col("id") % 4 > 0, F.col("id") % 4),
         "game_id": game,
         "game_date": F.lit("2020-01-01"),
-        "athlete_display_name": F.when(F.col("id") % 5 > 0, F.concat(F.lit("Made Up "), F.col("id") % 5)),
+        "athlete_display_name": F.when(F.col("id") % 5 > 0, F.lit("Made Up")),
+        "athlete_short_name": F.when(F.col("id") % 5 == 0, F.lit("Made Up")),
         "points": F.col("id") * 11 % 8,
+        "loaded_at": F.date_add(F.lit("2021-01-01").cast("date"), F.col("id").cast("int")),
     }
     columns = [filled.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in PLAYER_RAW_SCHEMA]
     raw = spark.range(200).select(*columns)
