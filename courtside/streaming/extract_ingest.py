@@ -46,8 +46,9 @@ def ingest_extract_stream(
                 (extracts.PLAYER_KIND, extracts.PLAYER_EXTRACT_SCHEMA, PLAYER_ROWS),
                 (extracts.TEAM_KIND, extracts.TEAM_EXTRACT_SCHEMA, TEAM_ROWS),
             ):
-                tokens = extracts.tokenized(extracts.select_files(batch, kind))
-                rows = extracts.typed_rows(tokens, extracts.with_new_columns(tokens, schema))
+                chosen = extracts.select_files(batch, kind)
+                stored = extracts.with_new_columns(chosen, schema)
+                rows = extracts.typed_rows(extracts.checked_lines(chosen), extracts.headers(chosen), stored)
                 rows.write.mode("overwrite").parquet(_batch_dir(output_root, part, batch_id))
             extracts.tokenized(batch).where(~F.col("field_count_ok")).select(
                 "file_name", "line_no", "line"

@@ -177,3 +177,14 @@ def test_stored_games_add_up_without_sorting_them(spark):
     assert sorted(map(str, stored.collect())) == sorted(map(str, once.collect()))
     plan = stored._jdf.queryExecution().sparkPlan().toString()
     assert [line.count("sum(") for line in plan.splitlines() if "SortAggregate" in line] == [0, 0]
+
+
+def test_header_names_are_looked_up_once_per_file(spark):
+    line = F.when(F.col("id") == 0, '"points","athlete_id"').otherwise(F.concat(F.lit("5,"), F.col("id")))
+    lines = spark.range(4).select(
+        F.lit("landing/x/player_db_year_2025.csv").alias("file_name"), (F.col("id") + 1).alias("line_no"), line.alias("line")
+    )
+    rows = extracts.parse_player_extracts(lines)
+    assert sorted((r.athlete_id, r.points, r.team_id) for r in rows.collect()) == [(1, 5.0, None), (2, 5.0, None), (3, 5.0, None)]
+    top = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+    assert "[athlete_id]" not in top and "places" in top
